@@ -5,6 +5,12 @@ task.  :func:`global_rank` range-partitions on the order instead, sorts each
 partition, numbers rows inside it, and adds the row counts of all earlier
 partitions.  The per-partition count table has exactly one row per
 partition, so it is broadcast with a proven size bound.
+
+The counts and the numbered rows must see the same partitions.  Range
+bounds come from sampling, which depends on the order rows arrive in from an
+upstream shuffle, so the tagged rows are checkpointed (reliably, to the
+shared checkpoint folder) once and both read from there.  This also cuts the
+lineage: a lost executor recomputes from the checkpoint, not from scratch.
 """
 
 from __future__ import annotations
@@ -34,7 +40,7 @@ def global_rank(
         "*",
         F.spark_partition_id().alias("_rk_part"),
         F.monotonically_increasing_id().alias("_rk_id"),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))
     offsets = counts.select(
         "_rk_part",
@@ -68,7 +74,9 @@ def running_total(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_rt_part"))
+    tagged = (
+        df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_rt_part")).checkpoint(eager=True)
+    )
     sums = tagged.groupBy("_rt_part").agg(F.sum(value).alias("_rt_sum"))
     offsets = sums.select(
         "_rt_part",

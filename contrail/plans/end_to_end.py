@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.plans.ingest import backfill
 from contrail.plans.preprocess import build_windows
 from contrail.plans.training import prepare_dataset, save_dataset
-from contrail.schemas import DATASET_SCHEMA, POSITIONS_SCHEMA
+from contrail.schemas import DATASET_SCHEMA, STATE_SCHEMA
 from contrail.sources.states import read_hourly
 
 
@@ -19,8 +19,7 @@ def run_end_to_end(spark: SparkSession, snapshots: DataFrame, out_path: str) ->
     states_path = f"{out_path}/states"
     if backfill(snapshots, states_path) is None:
         return spark.createDataFrame([], DATASET_SCHEMA)
-    states = read_hourly(spark, states_path)
-    states = states.select(*[c for c in POSITIONS_SCHEMA.fieldNames() if c in states.columns])
+    states = read_hourly(spark, states_path, STATE_SCHEMA).select(*STATE_SCHEMA.fieldNames())
     windows = build_windows(spark, states, f"{out_path}/windows")
     if windows.isEmpty():
         return spark.createDataFrame([], DATASET_SCHEMA)

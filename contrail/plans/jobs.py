@@ -30,7 +30,7 @@ from contrail.plans import ingest as ing
 from contrail.plans.preprocess import build_windows
 from contrail.plans.profiling import profile_states
 from contrail.plans.training import prepare_dataset, save_dataset
-from contrail.schemas import POSITIONS_COLUMNS, STATE_COLUMNS, STATE_SCHEMA, WINDOWS_SCHEMA
+from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOWS_SCHEMA
 from contrail.settings import fresh_dir
 from contrail.sources.snapshots import flatten_snapshots as _flatten
 from contrail.sources.snapshots import read_snapshots
@@ -104,7 +104,7 @@ def ingest_snapshots_batch(spark, tables):
     written = ing.backfill(snapshots(spark, tables), out)
     if written is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return read_hourly(spark, out).select(*STATE_COLUMNS)
+    return read_hourly(spark, out, STATE_SCHEMA).select(*STATE_COLUMNS)
 
 
 def ingest_progress(spark, tables):
@@ -122,7 +122,7 @@ def write_hourly_states(spark, tables):
     if states.isEmpty():
         return spark.createDataFrame([], "y string, m string, d string, h string, rows long")
     write_hourly(states, out)
-    back = read_hourly(spark, out)
+    back = read_hourly(spark, out, POSITIONS_SCHEMA)
     return back.groupBy("y", "m", "d", "h").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -222,7 +222,7 @@ def time_split_dataset(spark, tables):
 
 
 def _split_selected(spark, tables):
-    return ds.split_windows(ds.select_features(track_windows(spark, tables))).checkpoint(eager=True)
+    return ds.split_windows(ds.select_features(track_windows(spark, tables)))
 
 
 def fit_scaler(spark, tables):

@@ -34,13 +34,13 @@ def prepare_dataset(
     """Returns (dataset, scaler).
 
     The windows are reduced to ``features``, split 80/20 by ``order`` with an
-    exact distributed rank, and the split rows are checkpointed so the scaler
-    fit and the projection read the same rows.  The scaler is fitted on train
+    exact distributed rank (whose checkpoint makes the scaler fit and the
+    projection read the same rows).  The scaler is fitted on train
     rows only; both splits are standardised with it, clipped and cast to
     FLOAT.  ``shuffle_key`` orders train rows pseudo-randomly.
     """
     selected = select_features(windows, features)
-    split = split_windows(selected, train, order).checkpoint(eager=True)
+    split = split_windows(selected, train, order)
     scaler = fit_scaler(split.where(F.col("split") == "train"), features)
     scaled = clip_scaled(apply_scaler(split, scaler), clip_limit)
     dataset = scaled.select(

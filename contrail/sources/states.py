@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA
 
@@ -69,8 +70,11 @@ def write_hourly(df: DataFrame, path: str, epoch_col: str = "api_time", mode: st
 
 
 def read_hourly(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Reads an hourly state folder tree back, partition columns included."""
-    reader = spark.read
+    """Reads an hourly folder tree back.  With ``schema`` (the data columns),
+    the ``y, m, d, h`` partition columns come back as the zero-padded strings
+    they were written as instead of inferred integers."""
+    reader = spark.read.option("basePath", path)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(path)
+        full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType()) for p in HOUR_PARTS])
+        reader = reader.schema(full)
+    return reader.parquet(path)
