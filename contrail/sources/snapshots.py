@@ -16,20 +16,23 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, **op
     return reader.schema(SNAPSHOT_SCHEMA).options(**options).parquet(path)
 
 
-def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
+def flatten_snapshots(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One report per element of each snapshot's ``states`` list.
 
     ``api_time`` is the poll time and ``pos`` the element's 0-based place in
     the list, so ``(api_time, poll_id, pos)`` is the arrival order.  A NULL or
     empty list gives no row; a snapshot delivered twice gives its reports
     twice.  ``event_time`` is the measured position time, else the poll time.
-    Works on batch and streaming frames alike (no shuffle).
+    Works on batch and streaming frames alike (no shuffle).  ``carry`` names
+    extra snapshot columns to keep (an event-time column of a stream).
     """
+    carry = tuple(carry)
     exploded = snapshots.select(
+        *carry,
         "poll_id",
         F.col("time").alias("api_time"),
         F.posexplode("states").alias("pos", "s"),
     )
     fields = [F.col(f"s.{f}").alias(f) for f in STATE_FIELDS.fieldNames()]
-    flat = exploded.select("poll_id", "api_time", F.col("pos").cast("int").alias("pos"), *fields)
-    return flat.withColumn("event_time", event_time("time_position", "api_time")).select(*REPORT_COLUMNS)
+    flat = exploded.select(*carry, "poll_id", "api_time", F.col("pos").cast("int").alias("pos"), *fields)
+    return flat.withColumn("event_time", event_time("time_position", "api_time")).select(*REPORT_COLUMNS, *carry)
