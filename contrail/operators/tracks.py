@@ -326,6 +326,8 @@ def sliding_windows(
     window is complete inside one chunk.  The exchange is on
     ``(icao24, segment_id, chunk)`` and a bounded frame collects the steps.
     """
+    if chunk_rows < size:
+        raise ValueError("chunk_rows must be at least the window size")
     step = F.array(*[F.col(c).cast("double") for c in feature_cols])
     chunk = F.floor(F.col("pos") / chunk_rows).cast("long")
     replicate = (F.col("pos") >= chunk_rows) & (F.pmod(F.col("pos"), F.lit(chunk_rows)) < size - 1)
