@@ -30,9 +30,10 @@ def resample_segments(
     first to its last, empty ones with NULL values.  A row whose timestamp
     repeats an earlier one of the segment (by ``seq``) is dropped first.
 
-    Both aggregations are hash aggregations on fine keys; the grid is
-    generated per segment by ``sequence``, so its size is bounded by the
-    segment's duration, not by how many reports it has.
+    Both aggregations are hash aggregations on fine keys.  Empty buckets are
+    generated from each non-empty bucket up to the next one (``lead`` over
+    the per-bucket means), so there is no grid join; a segment's bucket rows
+    are bounded by its duration, not by how many reports it has.
     """
     value_cols = list(value_cols)
     firsts = segment_rows.groupBy(*SEGMENT_KEYS, "timestamp").agg(
@@ -45,13 +46,17 @@ def resample_segments(
         *[F.col(f"_r.{c}").alias(c) for c in value_cols],
     )
     means = bucketed.groupBy(*SEGMENT_KEYS, "_b").agg(*[F.avg(c).alias(c) for c in value_cols])
-    spans = bucketed.groupBy(*SEGMENT_KEYS).agg(F.min("_b").alias("_lo"), F.max("_b").alias("_hi"))
-    grid = spans.select(*SEGMENT_KEYS, F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("_b"))
-    out = grid.join(means, on=[*SEGMENT_KEYS, "_b"], how="left")
-    return out.select(
+    # Each non-empty bucket also emits the empty buckets up to the next one.
+    nxt = F.lead("_b").over(Window.partitionBy(*SEGMENT_KEYS).orderBy("_b"))
+    step_l = F.lit(step).cast("long")
+    spread = means.withColumn("_next", nxt).select(
+        "*", F.explode(F.sequence(F.col("_b"), F.coalesce(F.col("_next") - step_l, F.col("_b")), step_l)).alias("_g")
+    )
+    own = F.col("_g") == F.col("_b")
+    return spread.select(
         *SEGMENT_KEYS,
-        F.timestamp_seconds("_b").alias("bucket"),
-        *value_cols,
+        F.timestamp_seconds("_g").alias("bucket"),
+        *[F.when(own, F.col(c)).alias(c) for c in value_cols],
     )
 
 
