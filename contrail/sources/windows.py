@@ -22,14 +22,23 @@ def feature_names(windows: DataFrame) -> list[str]:
 
 
 def write_windows(windows: DataFrame, path: str, features=WINDOW_FEATURES) -> bool:
-    """Writes windows as Parquet with the feature names; writes nothing and
-    returns False when there is no window."""
-    if windows.isEmpty():
-        return False
+    """Writes windows as Parquet with the feature names (computing them once)
+    and returns True; when there turned out to be no window, removes the
+    folder this call created and returns False."""
     with_feature_names(windows, features).write.mode("errorifexists").parquet(path)
+    spark = windows.sparkSession
+    if spark.read.parquet(path).isEmpty():
+        _remove_created(spark, path)
+        return False
     return True
 
 
+def _remove_created(spark: SparkSession, path: str) -> None:
+    """Deletes a folder written by the caller in this run (never an input)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     """Reads a window store back (feature names come with the schema)."""
     return spark.read.parquet(path).select(*WINDOWS_SCHEMA.fieldNames())

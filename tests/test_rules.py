@@ -114,3 +114,14 @@ def test_interpolate_limit_two(spark):
                                "icao24 string, segment_id long, bucket timestamp, velocity double")
     out = interpolate_gaps(df, value_cols=["velocity"]).orderBy("bucket").collect()
     assert [r.velocity for r in out] == [None, 0.0, 10.0, 20.0, None, None, 50.0, 50.0, 50.0, None]
+
+
+def test_empty_window_store_writes_nothing(spark):
+    import os
+
+    from contrail.settings import fresh_dir
+    from contrail.sources.windows import empty_windows, write_windows
+
+    path = fresh_dir(spark, "empty-windows")
+    assert write_windows(empty_windows(spark), path) is False
+    assert not os.path.exists(path.removeprefix("file:"))
