@@ -9,6 +9,11 @@ decreases along the order (an hour of the ordering time by default).  Work
 inside a bucket is an ordinary window; what crosses a bucket edge (the
 previous row, a running count) comes from a small per-bucket summary that
 holds one row per key and bucket and is joined back on ``(key, bucket)``.
+
+The summary is computed from the same input as the data path, so the input is
+read twice; the summary path keeps only key, order and carried columns, which
+Parquet column pruning and a narrow shuffle make much cheaper than the data
+path.
 """
 
 from __future__ import annotations
