@@ -3,10 +3,10 @@
 Every window of 20 words has an anchor: the 6-word sequence in it with the
 smallest hash.  Equal windows have equal anchors, so only windows whose anchor
 occurs at least twice can repeat, and equal windows always meet in the same
-shard.  The passages around repeated anchors are dealt to shards by anchor.
-Each shard holds them in a compressed FM-index and streams them through it in
-corpus order; a backward search that matches a whole window at an earlier place
-marks that window.
+shard.  Copies of a whole passage around an anchor are found by its digest.
+Anchors with different passages are dealt to shards.  Each shard holds their
+passages in a compressed FM-index and streams them through it in corpus order; a
+backward search that matches a whole window at an earlier place marks that window.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from contrail.llm.fm_index import FMIndex
 from contrail.llm.storage import stored
-from contrail.llm.words import SPACE, Words, sequence_hash, words_of
+from contrail.llm.words import SPACE, Words, sequence_hash, spans_hash, words_of
 
 ANCHOR_WORDS = 6
+#: Bytes of a word's hash that tell passages with the same anchor apart.
+WORD_BYTES = 5
 #: Words of a shard that one index holds; a larger shard has several.
 INDEX_WORDS = 1 << 19
 
@@ -45,17 +47,26 @@ def _anchors(w: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return h, starts, at, grams[at]
 
 
+def _passages_of(w: Words, window: int) -> tuple[np.ndarray, ...]:
+    """The passages of a run, one per anchor: (hashes of words, text, first word,
+    number of windows, anchor, digest)."""
+    h, starts, at, anchor = _anchors(w, window)
+    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
+    n = np.diff(np.append(first, len(at)))
+    begin = starts[first]
+    digest = spans_hash(h, begin, begin + n + window - 1)
+    return h, w.text[begin], begin, n, anchor[first], digest
+
+
 def _anchor_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [batch["id"].to_numpy(), batch["key"].to_numpy()]
+            key = batch["key"].to_numpy()
             for w in words_of(batch["text"]):
-                _, starts, at, anchor = _anchors(w, window)
-                new = np.ones(len(at), bool)
-                new[1:] = at[1:] != at[:-1]
-                text = w.lo + w.text[starts[new]]
+                _, text, _, _, anchor, digest = _passages_of(w, window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[new].view(np.int64)), *(pa.array(k[text]) for k in keys)], ["anchor", "id", "key"]
+                    [pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(key[w.lo + text])],
+                    ["anchor", "digest", "key"],
                 )
 
     return run
@@ -65,31 +76,32 @@ def _passages(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch["id"].to_numpy(), batch["key"].to_numpy()
-            anchors = batch["anchors"]
-            marks, mark_at = anchors.flatten().to_numpy().view(np.uint64), np.cumsum([0, *anchors.value_lengths().to_pylist()])
+            wanted, mixed = batch["anchors"], batch["mixed"]
             for w in words_of(batch["text"]):
-                h, starts, at, anchor = _anchors(w, window)
-                text = w.text[starts]
-                wanted = np.zeros(len(starts), bool)
+                h, text, begin, n, anchor, digest = _passages_of(w, window)
+                anchor = anchor.view(np.int64)
                 bounds = np.searchsorted(text, np.arange(w.hi - w.lo + 1))
-                for i in range(w.hi - w.lo):
-                    a, b = bounds[i], bounds[i + 1]
-                    wanted[a:b] = np.isin(anchor[a:b], marks[mark_at[w.lo + i] : mark_at[w.lo + i + 1]])
-                starts, at, anchor, text = starts[wanted], at[wanted], anchor[wanted], text[wanted]
-                first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
-                n = np.diff(np.append(first, len(at)))
-                begin = starts[first]
-                raw = h.tobytes()
+                repeated, searched = np.zeros(len(text), bool), np.zeros(len(text), bool)
+                for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                    repeated[a:b] = np.isin(anchor[a:b], wanted[w.lo + i].values.to_numpy())
+                    searched[a:b] = np.isin(anchor[a:b], mixed[w.lo + i].values.to_numpy())
+                raw = np.ascontiguousarray(h.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES]).tobytes()
+                words = [
+                    raw[WORD_BYTES * a : WORD_BYTES * b] if s else None
+                    for a, b, s in zip(begin[repeated].tolist(), (begin + n + window - 1)[repeated].tolist(), searched[repeated])
+                ]
+                text, begin, n = text[repeated], begin[repeated], n[repeated]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchor[first].view(np.int64)),
-                        pa.array(ids[w.lo + text[first]]),
-                        pa.array(keys[w.lo + text[first]]),
-                        pa.array(begin - w.first[text[first]], pa.int64()),
+                        pa.array(anchor[repeated]),
+                        pa.array(digest[repeated].view(np.int64)),
+                        pa.array(ids[w.lo + text]),
+                        pa.array(keys[w.lo + text]),
+                        pa.array(begin - w.first[text], pa.int32()),
                         pa.array(n, pa.int32()),
-                        pa.array([raw[8 * a : 8 * b] for a, b in zip(begin.tolist(), (begin + n + window - 1).tolist())], pa.binary()),
+                        pa.array(words, pa.binary()),
                     ],
-                    ["anchor", "id", "key", "start", "windows", "words"],
+                    ["anchor", "digest", "id", "key", "start", "windows", "words"],
                 )
 
     return run
@@ -100,8 +112,10 @@ def _search(window: int):
     start earlier, as bits."""
 
     def marks(passages: list[bytes], before: list[tuple[np.ndarray, FMIndex]]) -> tuple[np.ndarray, np.ndarray, FMIndex]:
-        sizes = np.array([len(x) // 8 for x in passages])
-        words = np.frombuffer(b"".join(passages), np.uint64)
+        sizes = np.array([len(x) // WORD_BYTES for x in passages])
+        words = np.zeros((sizes.sum(), 8), np.uint8)
+        words[:, :WORD_BYTES] = np.frombuffer(b"".join(passages), np.uint8).reshape(-1, WORD_BYTES)
+        words = words.view(np.uint64).ravel()
         vocabulary, symbols = np.unique(words, return_inverse=True)
         ends = np.cumsum(sizes)
         text = np.insert(symbols + 1, ends, 0)  # 0 parts the passages
@@ -145,7 +159,7 @@ def _search(window: int):
             for lo in range(0, len(batch), 4096):
                 part = batch.slice(lo, 4096)
                 held.append(part)
-                words += sum(len(x) for x in part["words"].to_pylist()) // 8
+                words += sum(len(x) for x in part["words"].to_pylist()) // WORD_BYTES
                 if words >= INDEX_WORDS:
                     yield flush()
                     held, words = [], 0
@@ -209,35 +223,43 @@ def remove_repeated_passages(
     source = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(text).alias("key"), text.alias("text")
     )
-    anchors = stored(source.mapInArrow(_anchor_rows(window), "anchor long, id long, key long"), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = anchors.join(repeated, "anchor", "leftsemi").groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors"))
-    passages = source.join(places, ["id", "key"])
-    passages = passages.mapInArrow(
-        _passages(window), "anchor long, id long, key long, start long, windows int, words binary"
+    anchors = source.select("key", "text").mapInArrow(_anchor_rows(window), "anchor long, digest long, key long")
+    repeated = anchors.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed")
+    ).where("n > 1").select("anchor", "mixed")
+    places = anchors.select("anchor", "key").join(repeated, "anchor").groupBy("key").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("mixed"), F.col("anchor"))).alias("mixed")
+    )
+    places = stored(places, "anchors")
+    passages = stored(
+        source.join(places, "key").mapInArrow(
+            _passages(window), "anchor long, digest long, id long, key long, start int, windows int, words binary"
+        ),
+        "passages",
     )
-    passages = stored(passages.withColumn("digest", F.xxhash64("words", "anchor")), "passages")
 
-    # Of equal passages only the earliest is searched for; later ones repeat it whole.
+    # Only the earliest of equal passages is searched for; later ones repeat it whole.
     place = F.struct("id", "start", "key")
-    earliest = passages.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start", "key", "words")).alias("first"))
-    earliest = stored(earliest.select("anchor", "digest", "first.*"), "earliest")
+    first = passages.groupBy("anchor", "digest").agg(F.min(place).alias("first"))
+    mixed = passages.where("words is not null").groupBy("anchor", "digest").agg(F.min(F.struct("id", "start", "words")).alias("p"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    searched = (
-        earliest.repartition(partitions, "anchor")
+    searched = stored(
+        mixed.select("anchor", "digest", "p.*")
+        .repartition(partitions, "anchor")
         .sortWithinPartitions("id", "start")
         .select("anchor", "digest", "words")
-        .mapInArrow(_search(window), "anchor long, digest long, bits long")
+        .mapInArrow(_search(window), "anchor long, digest long, bits long"),
+        "searched",
     )
-    first = earliest.select("anchor", "digest", F.struct("id", "start", "key").alias("first"))
-    marks = first.join(searched, ["anchor", "digest"])
+    marks = first.join(searched, ["anchor", "digest"], "left")
     whole = F.expr("shiftleft(1L, windows) - 1")
     found = (
         passages.drop("words").join(marks, ["anchor", "digest"])
-        .withColumn("bits", F.when(place == F.col("first"), F.col("bits")).otherwise(whole))
+        .withColumn("bits", F.when(place == F.col("first"), F.coalesce("bits", F.lit(0))).otherwise(whole))
         .where("bits != 0")
         .groupBy("id", "key").agg(F.collect_set(F.struct("start", "bits")).alias("found"))
     )
+    found = stored(found, "found")
     result = source.join(found, ["id", "key"], "left").select("id", "text", "found").mapInArrow(
         _remove(window), "id long, n_words long, n_removed long, text string"
     )

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 
 from contrail.settings import fresh_dir
 
+#: Removes the shuffle files of a query when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once below ``spark.checkpoint.dir`` and returns the
     written table.  This cuts the lineage: a lost executor costs a read, not
-    the steps before it."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    the steps before it, and shuffle files needn't outlive the write."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
