@@ -9,7 +9,7 @@ from contrail.functions import normalize_callsign
 from contrail.operators.dedup import ARRIVAL_ORDER, dedup_reports
 from contrail.operators.kinematics import STATE_TTL_SECONDS, kinematics
 from contrail.operators.ranking import global_rank, running_total
-from contrail.operators.validate import validate_reports
+from contrail.operators.validate import rejected_reports, validate_reports
 from contrail.schemas import STATE_COLUMNS
 from contrail.sources.snapshots import flatten_snapshots
 from contrail.sources.states import write_hourly
@@ -61,12 +61,17 @@ def ingest_progress(states: DataFrame) -> DataFrame:
 
 def backfill(snapshots: DataFrame, out_path: str, ttl: int = STATE_TTL_SECONDS) -> DataFrame | None:
     """Ingests ``snapshots`` and appends the rows under ``out_path`` in hourly
-    ``y=/m=/d=/h=`` folders of the poll time.  Returns the progress record
-    (rows per poll time and running total) of what was written, or None when
-    there was nothing to write.  The state rows are checkpointed first, so
-    the write and the progress record see the same rows."""
+    ``y=/m=/d=/h=`` folders of the poll time.  Beside it, ``<out_path>-progress``
+    gets the rows per poll time and their running total, and
+    ``<out_path>-rejected`` the reports that failed validation, with the reason.
+    Returns the stored progress, or None when no report was accepted.  The state
+    rows are checkpointed first, so the write and the progress see the same rows."""
+    spark = snapshots.sparkSession
+    rejected_reports(flatten_snapshots(snapshots)).write.mode("append").parquet(f"{out_path}-rejected")
     states = ingest_snapshots(snapshots, ttl=ttl).checkpoint(eager=True)
     if states.isEmpty():
         return None
     write_hourly(states, out_path)
-    return ingest_progress(states)
+    progress = ingest_progress(states)
+    progress.write.mode("append").parquet(f"{out_path}-progress")
+    return spark.read.schema(progress.schema).parquet(f"{out_path}-progress")

@@ -51,6 +51,12 @@ def prepare_dataset(
 
 
 def save_dataset(dataset: DataFrame, scaler: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Writes the dataset and scaler; returns the quality and shape reports."""
+    """Writes the dataset, the scaler and, as ``quality`` and ``shape`` beside
+    them, the reports on NULL and infinite cells and on the size of each split;
+    returns the stored reports."""
     write_dataset(dataset, scaler, path)
-    return {"quality": quality_report(dataset), "shape": dataset_shape(dataset)}
+    stored = dataset.sparkSession.read.schema(dataset.schema).parquet(f"{path}/windows")
+    reports = {"quality": quality_report(stored), "shape": dataset_shape(stored)}
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{path}/{name}")
+    return {name: stored.sparkSession.read.parquet(f"{path}/{name}") for name in reports}

@@ -56,12 +56,13 @@ def write_hourly(df: DataFrame, path: str, epoch_col: str = "api_time", mode: st
     """Appends rows as Snappy Parquet under ``y=YYYY/m=MM/d=DD/h=HH`` of the UTC
     hour of ``epoch_col`` (the poll time, so replays land in the same folders).
 
-    Rows are clustered by hour first so each folder gets few, large files.
+    Rows are clustered by hour first so each folder gets few, large files; an
+    hour too large for one task is split.
     An empty input writes no data file.
     """
     parted = hour_parts(df, epoch_col)
     (
-        parted.repartition(*HOUR_PARTS)
+        parted.hint("rebalance", *HOUR_PARTS)
         .write.mode(mode)
         .option("compression", "snappy")
         .partitionBy(*HOUR_PARTS)

@@ -32,7 +32,7 @@ from contrail.sources.snapshots import flatten_snapshots, read_snapshots
 from contrail.sources.states import HOUR_PARTS, hour_parts
 from contrail.streaming import state as st
 
-COPY_DELAY = "30 minutes"  # a repeated delivery lands up to 20 minutes late
+COPY_DELAY = "3 hours"  # how late a poll may land, and its copies after it
 SEQ_PER_POLL = 100_000  # seq = poll time * SEQ_PER_POLL + list position
 
 
@@ -49,6 +49,8 @@ def emitted_reports(
         .dropDuplicates(["poll_id", "_poll_ts"])
     )
     reports = validate_reports(flatten_snapshots(polls, carry=("_poll_ts",)))
+    # As a number, since a timestamp reaches Python in the session's time zone.
+    reports = reports.withColumn("event_epoch", F.unix_seconds("event_time"))
     fn = functools.partial(st.advance, key_ttl=key_ttl, ttl=ttl)
     return reports.groupBy("icao24").applyInPandasWithState(
         fn, st.EMITTED_SCHEMA, st.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

@@ -16,7 +16,6 @@ import pandas as pd
 
 KEY_TTL_SECONDS = 600
 STATE_TTL_SECONDS = 3600
-TOMBSTONE_SECONDS = 86_400
 
 STATE_SCHEMA = (
     "has_last boolean, last_event long, last_velocity double, last_alt double, last_track double, "
@@ -59,7 +58,6 @@ def advance(
     state,
     key_ttl: int = KEY_TTL_SECONDS,
     ttl: int = STATE_TTL_SECONDS,
-    tombstone: int = TOMBSTONE_SECONDS,
 ) -> Iterator[pd.DataFrame]:
     """Dedup and rate the reports of one aircraft in arrival order.
 
@@ -69,17 +67,12 @@ def advance(
     zero rates without one, when ``dt <= 0`` or when the poll time is more
     than ``ttl`` seconds after the previous report's time; every emitted
     report becomes the next reference.  When the watermark passes
-    ``last + ttl`` the keys and values are freed and only the last report time
-    is kept (so a later return still reports its silence) until
-    ``last + tombstone``.
+    ``last + ttl`` the keys and values are freed.  The last report time stays, so
+    that an aircraft's return tells its silence however long it was; that is one
+    number per address.  ``event_epoch`` is the event time in epoch seconds.
     """
     if state.hasTimedOut:
-        has_last, last_event = state.get[0], state.get[1]
-        if has_last and state.getCurrentWatermarkMs() < (last_event + tombstone) * 1000:
-            state.update((False, last_event, None, None, None, [], [], state.get[7]))
-            state.setTimeoutTimestamp((last_event + tombstone) * 1000)
-        else:
-            state.remove()
+        state.update((False, state.get[1], None, None, None, [], [], state.get[7]))
         return
     if state.exists:
         has_last, last_event, last_vel, last_alt, last_trk, k_ev, k_em, max_api = state.get
@@ -90,7 +83,7 @@ def advance(
             False, None, None, None, None, {}, None, False)
 
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["api_time", "poll_id", "pos"], kind="stable")
-    events = (rows["event_time"].astype("int64") // 1_000_000_000).tolist() if len(rows) else []
+    events = rows["event_epoch"].tolist()
     out = []
     for rec, ev in zip(rows.to_dict("records"), events):
         at = int(rec["api_time"])
