@@ -18,6 +18,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from posixpath import commonprefix
 
@@ -32,7 +33,7 @@ _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Stands among the words for a mark that the text itself holds; no word ends in
 #: a mark after another character.
 OWN_MARK = "own" + MARK
-#: Encoded words that a task remembers.
+#: Encoded words that a Python worker remembers.
 MEMORY = 400_000
 
 
@@ -48,13 +49,18 @@ class Pieces:
         self.scores = {names[i]: p.get_score(i) for i in plain}
         self.byte_ids = {int(names[i][1:-1], 16): i for i in range(size) if p.is_byte(i)}
         self.unknown = p.unk_id()
-        self.longest = max(map(len, self.scores))
+        #: The longest piece by its last three characters; others have up to two.
+        self.reach: dict[str, int] = {}
+        for name in self.scores:
+            if len(name) > 2:
+                self.reach[name[-3:]] = max(len(name), self.reach.get(name[-3:], 0))
         self.texts = [b""] * size
         for i in plain:
             self.texts[i] = names[i].replace(MARK, " ").encode()
         for b, i in self.byte_ids.items():
             self.texts[i] = bytes([b])
         self.allowed: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {OWN_MARK: self.spell(MARK)}
 
     def merged(self, text: str) -> list[str]:
         """What merging leaves of ``text``: always the best-scored pair first,
@@ -97,7 +103,7 @@ class Pieces:
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each distinct word with its ids, as 32-bit integers, in the order of the trie."""
         last, prior = "", [""]  # prior[n]: the last piece of the best encoding of n characters
-        scores, allowed, longest = self.scores, self.allowed, self.longest
+        scores, allowed, reach = self.scores, self.allowed, self.reach
         for word in sorted(words):
             if word.startswith(MARK * 2):
                 # A run of spaces has many pieces of equal score, so it is merged as it is.
@@ -107,7 +113,8 @@ class Pieces:
             del prior[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 best = word[end - 1]
-                for begin in range(end - longest if end > longest else 0, end - 1):
+                length = reach.get(word[end - 3 : end], 2) if end > 2 else end
+                for begin in range(end - length if end > length else 0, end - 1):
                     piece = word[begin:end]
                     if piece in scores:
                         pair = prior[begin], piece
@@ -130,6 +137,12 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes) -> Pieces:
+    """One for each Python worker, so that its tasks share what is known."""
+    return Pieces(model)
+
+
 def _marked(text: str) -> list[str]:
     """Words with their marks.  A mark that the text itself holds is OWN_MARK."""
     if MARK not in text:
@@ -143,18 +156,16 @@ def _marked(text: str) -> list[str]:
 
 def _encoder(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
-        known: dict[str, bytes] = {}
+        pieces = _pieces(model)
+        known = pieces.known
         for batch in batches:
             for lo in range(0, len(batch), 128):
                 part = batch.slice(lo, 128)
                 texts = [_marked(x or "") for x in part["text"].to_pylist()]
-                new = set(chain.from_iterable(texts)) - known.keys()
                 if len(known) > MEMORY:
-                    known, new = {}, set(chain.from_iterable(texts))
-                new.discard(OWN_MARK)
-                known.update(pieces.encode_words(new))
-                known[OWN_MARK] = pieces.spell(MARK)
+                    known.clear()
+                    known[OWN_MARK] = pieces.spell(MARK)
+                known.update(pieces.encode_words(set(chain.from_iterable(texts)) - known.keys()))
                 ids = [b"".join(map(known.__getitem__, words)) for words in texts]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
                 tokens = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
@@ -165,7 +176,7 @@ def _encoder(model: bytes):
 
 def _decoder(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = _pieces(model)
         for batch in batches:
             for lo in range(0, len(batch), 128):
                 part = batch.slice(lo, 128)
