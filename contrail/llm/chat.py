@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.storage import stored
+
 TURN, END, LINE = "<|turn|>", "<|end|>", "<|n|>"
 #: Tokens of a turn besides its text.
 TURN_TOKENS = 5
@@ -70,14 +72,16 @@ def format_conversations(
     t = t.withColumn("start", F.col("ahead") + F.coalesce(inside, F.lit(0)))
 
     first = (F.col("start") == 0) & (F.col("role") == "system")
-    system = t.where(first).select("conv", F.col("tokens").alias("system_tokens"))
-    t = t.join(system, "conv", "left").withColumn("first", first)
+    # Written once, as the windows and each kind of repeat read the turns again.
+    t = stored(t.select("conv", "start", "tokens", "role", "text", first.alias("first")), "turns")
+    system = t.where("first").select("conv", F.col("tokens").alias("system_tokens"))
     # Turns that start in the same stretch of half the room make a window; a turn longer than that has its own.
     room = F.greatest(F.lit(1), F.floor((budget - history - F.coalesce("system_tokens", F.lit(0))) / 2))
-    t = t.withColumn("window", F.struct(F.floor(F.col("start") / room).alias("stretch"), (F.col("tokens") > room).alias("long")))
-    windows = t.groupBy("conv", "window").agg(F.min("start").alias("window_start"))
+    window = F.struct(F.floor(F.col("start") / room).alias("stretch"), (F.col("tokens") > room).alias("long"))
+    placed = t.join(system, "conv", "left").withColumn("window", window)
+    windows = stored(placed.groupBy("conv", "window").agg(F.min("start").alias("window_start")), "windows")
     turn = F.struct("start", "role", "text")
-    own = t.join(windows, ["conv", "window"]).select("conv", "window_start", F.lit(False).alias("repeated"), turn.alias("turn"))
+    own = placed.join(windows, ["conv", "window"]).select("conv", "window_start", F.lit(False).alias("repeated"), turn.alias("turn"))
 
     later = windows.where("window_start > 0")
     near = F.floor(F.col("start") / max(1, history))
@@ -119,8 +123,8 @@ def format_conversations(
 
 def read_conversations(windows: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """Reads the output of :func:`format_conversations` back, a row per window:
-    the id, ``window_start``, ``turns`` (role, text) without repeats, and
-    ``targets``, the texts under the loss mask."""
+    the id, ``window_start``, ``turns`` (role, text) without repeats,
+    ``targets``, the texts under the loss mask, and ``n_chars``, its length."""
     turns = F.slice(F.split("text", r"<\|turn\|>"), F.col("n_repeated") + 2, F.greatest(F.lit(0), F.size(F.split("text", r"<\|turn\|>"))))
 
     def read(turn: Column) -> Column:
@@ -130,31 +134,39 @@ def read_conversations(windows: DataFrame, id_col: str = "conv_id") -> DataFrame
         return F.struct(unescape(F.replace(role, F.lit(LINE), F.lit("\n"))).alias("role"), unescape(body).alias("text"))
 
     target = lambda x: unescape(F.substring(F.col("text"), x["start"] + 1, x["stop"] - x["start"]))
-    return windows.select(id_col, "window_start", F.transform(turns, read).alias("turns"), F.transform("loss", target).alias("targets"))
+    return windows.select(
+        id_col,
+        "window_start",
+        F.transform(turns, read).alias("turns"),
+        F.transform("loss", target).alias("targets"),
+        F.length("text").alias("n_chars"),
+    )
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats all conversations and says, from the formatted text alone, what
     each holds: turns, targets of the loss and size."""
-    windows = format_conversations(turns)
-    back = read_conversations(windows.withColumn("size", F.length("text")))
-    sizes = windows.groupBy("conv_id").agg(F.sum(F.length("text")).cast("long").alias("formatted_chars"))
+    back = read_conversations(format_conversations(turns))
     joined = back.select(
         "conv_id",
+        "n_chars",
         F.size("turns").alias("n"),
         F.struct(
             "window_start",
             F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "").alias("turns"),
             F.array_join("targets", "").alias("targets"),
         ).alias("window"),
-    ).groupBy("conv_id").agg(F.sum("n").cast("long").alias("n_turns"), F.sort_array(F.collect_list("window")).alias("windows"))
+    ).groupBy("conv_id").agg(
+        F.sum("n").cast("long").alias("n_turns"),
+        F.sum("n_chars").cast("long").alias("formatted_chars"),
+        F.sort_array(F.collect_list("window")).alias("windows"),
+    )
     all_of = lambda field: F.array_join(F.transform("windows", lambda x: x[field]), "")
-    digests = joined.select(
+    return joined.select(
         "conv_id",
         "n_turns",
         F.sha2(all_of("turns"), 256).alias("turns_sha256"),
         F.length(all_of("targets")).cast("long").alias("loss_chars"),
         F.sha2(all_of("targets"), 256).alias("loss_sha256"),
+        "formatted_chars",
     )
-    same = digests["conv_id"].eqNullSafe(sizes["conv_id"])
-    return digests.join(sizes, same).select(digests["*"], "formatted_chars")
