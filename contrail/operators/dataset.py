@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.ranking import global_rank
 from contrail.schemas import MODEL_FEATURES, WINDOW_FEATURES
@@ -186,3 +187,12 @@ def dataset_shape(dataset: DataFrame, spark=None) -> DataFrame:
         F.coalesce("steps", F.lit(0)).cast("int").alias("steps"),
         F.coalesce("features", F.lit(0)).cast("int").alias("features"),
     )
+
+
+def numeric_features(
+    table: DataFrame, key: str = "seq", exclude: Sequence[str] = ("segment_id", "seq", "api_time")
+) -> DataFrame:
+    """The key and every column of a numeric type, in table order, without
+    those in ``exclude``.  Types decide, not values."""
+    numeric = [f.name for f in table.schema.fields if isinstance(f.dataType, T.NumericType)]
+    return table.select(key, *[c for c in numeric if c != key and c not in exclude])

@@ -155,3 +155,10 @@ def one_row_summary(values: DataFrame, value: str = "value", approximate: bool =
         F.col("value").isNotNull()
     )
     return summary_table(tagged, "_g", "value", ["v"], approximate=approximate).drop("_g")
+
+
+def category_mix(states: DataFrame) -> DataFrame:
+    """Reports and distinct aircraft per emitter class code; NULL is a class of
+    its own.  Counting per aircraft first spreads a frequent class."""
+    per_aircraft = states.groupBy("category", "icao24").agg(F.count(F.lit(1)).alias("n"))
+    return per_aircraft.groupBy("category").agg(F.sum("n").alias("reports"), F.count("icao24").alias("aircraft"))

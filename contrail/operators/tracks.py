@@ -36,6 +36,9 @@ MAX_GAP_SECONDS = 300
 MIN_SEGMENT_ROWS = 8
 WINDOW_SIZE = 10
 WINDOW_CHUNK_ROWS = 50_000
+EXTREME_VERTICAL_RATE = 100.0
+EXTREME_ACCELERATION = 10.0
+EARTH_RADIUS = 6_371_000.0
 
 
 def hard_filter(
@@ -160,6 +163,58 @@ def segment_window_counts(segments: DataFrame, min_len: int = MIN_SEGMENT_ROWS,
     )
 
 
+def _metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance between two positions in degrees."""
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
+    chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.when(chord > 1, 1.0).otherwise(chord)))
+
+
+def segment_summary(
+    states: DataFrame,
+    max_gap: int = MAX_GAP_SECONDS,
+    min_len: int = MIN_SEGMENT_ROWS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """One row per segment of at least ``min_len`` rows: its row count, start,
+    duration in seconds, metres flown from report to report, mean speed and
+    altitude range.  The way from the segment before doesn't count."""
+    rows = previous(
+        _segment_rows(states, max_gap, True, "segment_id", bucket_seconds), ["icao24"], TRACK_ORDER, BUCKET, ["lat", "lon"]
+    )
+    step = _metres(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
+    micros = F.unix_micros("timestamp")
+    per_segment = rows.groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("timestamp").alias("start_time"),
+        ((F.max(micros) - F.min(micros)) / 1e6).alias("duration"),
+        F.sum(F.when(F.col("new_segment"), 0.0).otherwise(step)).alias("distance"),
+        F.avg("velocity").alias("mean_speed"),
+        F.min("alt").alias("min_alt"),
+        F.max("alt").alias("max_alt"),
+    )
+    return per_segment.where(F.col("rows") >= min_len)
+
+
+def anomalous_segments(
+    segments: DataFrame, vertical_rate: float = EXTREME_VERTICAL_RATE, acceleration: float = EXTREME_ACCELERATION
+) -> DataFrame:
+    """Segments of any length with a report whose stored vertical rate or
+    acceleration is beyond its limit, and the peaks of both."""
+    climb, push = F.abs("vertical_rate"), F.abs("acceleration")
+    extreme = (climb > vertical_rate) | (push > acceleration)
+    per_segment = segments.groupBy(*SEGMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(extreme).alias("extreme_rows"),
+        F.min("timestamp").alias("start_time"),
+        F.max("timestamp").alias("end_time"),
+        F.min(F.when(extreme, F.col("timestamp"))).alias("first_extreme"),
+        F.max(climb).alias("peak_vertical_rate"),
+        F.max(push).alias("peak_acceleration"),
+    )
+    return per_segment.where(F.col("extreme_rows") > 0)
+
+
 def _segment_context(
     segmented: DataFrame,
     min_len: int,

@@ -436,7 +436,45 @@ SELECT split, coalesce(windows, 0) AS windows, coalesce(steps, 0)::INTEGER AS st
 STORED_WINDOWS = "SELECT * FROM track_windows"
 
 # Job name -> statement of its expected result.
+SEGMENT_SUMMARIES = "WITH " + _SEGMENTS + """,
+steps AS (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+          FROM kept WINDOW w AS (PARTITION BY icao24, segment_id ORDER BY timestamp, seq))
+SELECT icao24, segment_id, count(*) AS rows, min(timestamp) AS start_time,
+       (epoch(max(timestamp)) - epoch(min(timestamp)))::DOUBLE AS duration,
+       sum(CASE WHEN plat IS NULL THEN 0 ELSE 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(lat - plat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(plat)) * pow(sin(radians(lon - plon) / 2), 2)))) END) AS distance,
+       avg(velocity) AS mean_speed, min(alt) AS min_alt, max(alt) AS max_alt
+FROM steps GROUP BY icao24, segment_id"""
+
+ANOMALOUS_SEGMENTS = "WITH " + _SEGMENTS + """,
+marked AS (SELECT *, abs(vertical_rate) > 100 OR abs(acceleration) > 10 AS extreme FROM seg)
+SELECT icao24, segment_id, count(*) AS rows, count(*) FILTER (extreme) AS extreme_rows,
+       min(timestamp) AS start_time, max(timestamp) AS end_time, min(timestamp) FILTER (extreme) AS first_extreme,
+       max(abs(vertical_rate)) AS peak_vertical_rate, max(abs(acceleration)) AS peak_acceleration
+FROM marked GROUP BY icao24, segment_id HAVING bool_or(extreme)"""
+
+CATEGORY_MIX = """
+SELECT category, count(*) AS reports, count(DISTINCT icao24) AS aircraft FROM positions GROUP BY category"""
+
+NUMERIC_FEATURES = """
+SELECT seq, lat, lon, alt, velocity, true_track, acceleration, turn_rate, vertical_rate, category FROM positions"""
+
+FEED_HEALTH = """
+WITH polls AS (SELECT poll_id, min(time) AS time, count(*) AS copies, max(coalesce(len(states), 0)) AS filled
+               FROM snapshots GROUP BY poll_id),
+landed AS (SELECT poll_id, min(landed_at) AS landed_at FROM deliveries GROUP BY poll_id),
+gaps AS (SELECT time, time - lag(time) OVER (ORDER BY time) AS gap FROM (SELECT DISTINCT time FROM polls))
+SELECT make_timestamp((time // 3600) * 3600000000) AS hour, count(*) AS polls,
+       count(*) FILTER (filled = 0) AS empty_polls, sum(copies - 1)::BIGINT AS repeats,
+       max(gap) AS longest_gap, max(landed_at - time) AS max_delay
+FROM polls JOIN gaps USING (time) LEFT JOIN landed USING (poll_id) GROUP BY time // 3600"""
+
 BY_JOB = {
+    "segment_summary": SEGMENT_SUMMARIES,
+    "anomalous_segments": ANOMALOUS_SEGMENTS,
+    "category_mix": CATEGORY_MIX,
+    "numeric_features": NUMERIC_FEATURES,
+    "feed_health": FEED_HEALTH,
     "flatten_snapshots": FLATTENED_REPORTS,
     "require_position": REPORTS_WITH_POSITION,
     "plausible_states": PLAUSIBLE_REPORTS,

@@ -12,7 +12,7 @@ from contrail.operators.ranking import global_rank, running_total
 from contrail.operators.validate import rejected_reports, validate_reports
 from contrail.schemas import STATE_COLUMNS
 from contrail.sources.snapshots import flatten_snapshots
-from contrail.sources.states import write_hourly
+from contrail.sources.states import next_seq, write_hourly
 
 
 def accepted_reports(snapshots: DataFrame, ttl: int = STATE_TTL_SECONDS) -> DataFrame:
@@ -64,14 +64,16 @@ def backfill(snapshots: DataFrame, out_path: str, ttl: int = STATE_TTL_SECONDS)
     ``y=/m=/d=/h=`` folders of the poll time.  Beside it, ``<out_path>-progress``
     gets the rows per poll time and their running total, and
     ``<out_path>-rejected`` the reports that failed validation, with the reason.
+    Arrival numbers and the running total go on from those of earlier backfills.
     Returns the stored progress, or None when no report was accepted.  The state
     rows are checkpointed first, so the write and the progress see the same rows."""
     spark = snapshots.sparkSession
     rejected_reports(flatten_snapshots(snapshots)).write.mode("append").parquet(f"{out_path}-rejected")
-    states = ingest_snapshots(snapshots, ttl=ttl).checkpoint(eager=True)
+    first = next_seq(spark, out_path)
+    states = ingest_snapshots(snapshots, ttl=ttl).withColumn("seq", F.col("seq") + first).checkpoint(eager=True)
     if states.isEmpty():
         return None
     write_hourly(states, out_path)
-    progress = ingest_progress(states)
+    progress = ingest_progress(states).withColumn("total", F.col("total") + first)
     progress.write.mode("append").parquet(f"{out_path}-progress")
     return spark.read.schema(progress.schema).parquet(f"{out_path}-progress")

@@ -16,6 +16,7 @@ from contrail.operators import profile as prof
 from contrail.operators import sampling as smp
 from contrail.operators import tracks as trk
 from contrail.operators.dedup import dedup_reports as _dedup
+from contrail.operators.feed import feed_health as _feed_health
 from contrail.operators.kinematics import kinematics as _kinematics
 from contrail.operators.kinematics import late_reports as _late
 from contrail.operators.kinematics import state_expiry_resets as _expiry
@@ -402,3 +403,26 @@ def tracks_of_rich_aircraft(spark, tables):
 
 def profile_flight_data(spark, tables):
     return profile_states(spark, positions(spark, tables), fresh_dir(spark, "profile"))
+
+
+# ---------------------------------------------------------------- choosing training data
+
+def segment_summary(spark, tables):
+    return trk.segment_summary(trk.hard_filter(positions(spark, tables)))
+
+
+def anomalous_segments(spark, tables):
+    return trk.anomalous_segments(trk.segment_tracks(trk.hard_filter(positions(spark, tables))))
+
+
+def category_mix(spark, tables):
+    return prof.category_mix(positions(spark, tables))
+
+
+def numeric_features(spark, tables):
+    """Reads the table with its own schema, so that added columns count."""
+    return ds.numeric_features(spark.read.parquet(f"{tables}/positions.parquet"))
+
+
+def feed_health(spark, tables):
+    return _feed_health(snapshots(spark, tables), spark.read.parquet(f"{tables}/deliveries.parquet"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA
+from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA, STATE_SCHEMA
 
 HOUR_PARTS = ["y", "m", "d", "h"]
 
@@ -28,10 +29,12 @@ def read_states_month(states: DataFrame, year: int = 2026, month: int = 1) -> Da
 
     The folders follow the collector's write clock, not the report time, so
     rows near a month's edge can carry a timestamp of another month: the
-    selection is by folder.  On a partitioned layout this is a partition
-    filter; on a flat archive it is a prefix test on ``source_file``, which
-    the Parquet reader pushes down as ``StringStartsWith``.
+    selection is by folder.  On a table from :func:`read_hourly` this is a
+    partition filter; on a flat archive it is a prefix test on ``source_file``,
+    which the Parquet reader pushes down as ``StringStartsWith``.
     """
+    if {"y", "m"} <= set(states.columns):
+        return states.where((F.col("y") == f"{year:04d}") & (F.col("m") == f"{month:02d}"))
     prefix = f"y={year:04d}/m={month:02d}/"
     return states.where(F.col("source_file").startswith(prefix))
 
@@ -79,3 +82,15 @@ def read_hourly(spark: SparkSession, path: str, schema=None) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType()) for p in HOUR_PARTS])
         reader = reader.schema(full)
     return reader.parquet(path)
+
+
+def next_seq(spark: SparkSession, path: str) -> int:
+    """The first arrival number that the state table at ``path`` doesn't use;
+    0 where there is no table yet."""
+    try:
+        last = read_hourly(spark, path, STATE_SCHEMA).agg(F.max("seq")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1

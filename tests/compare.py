@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-VIEWS = ["snapshots", "positions", "track_windows"]
+VIEWS = ["snapshots", "deliveries", "positions", "track_windows"]
 
 
 def duck(sql: str, tables: str):

@@ -5,7 +5,8 @@ import pandas as pd
 from contrail.plans import jobs
 from contrail.plans.ingest import backfill
 from contrail.plans.training import prepare_dataset, save_dataset
-from contrail.sources.states import read_hourly
+from contrail.schemas import STATE_SCHEMA
+from contrail.sources.states import read_hourly, read_states_month
 from contrail.streaming.state import advance
 
 
@@ -18,6 +19,20 @@ def test_backfill_keeps_progress_and_rejects(spark, small_tables, tmp_path):
     assert rejected.count() == jobs.rejected_reports(spark, small_tables).count() > 0
 
 
+def test_second_backfill_goes_on_numbering_and_a_month_reads_its_folders(spark, small_tables, tmp_path):
+    out = str(tmp_path / "states")
+    backfill(jobs.snapshots(spark, small_tables), out)
+    progress = backfill(jobs.snapshots(spark, small_tables), out)
+    states = read_hourly(spark, out, STATE_SCHEMA)
+    n = states.count()
+    assert states.select("seq").distinct().count() == n == progress.agg({"total": "max"}).first()[0]
+    some = states.select("y", "m").first()
+    month = read_states_month(states, int(some.y), int(some.m))
+    assert month.count() == states.where((states.y == some.y) & (states.m == some.m)).count() > 0
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(y" in plan
+
+
 def test_dataset_keeps_its_reports(spark, small_tables, tmp_path):
     dataset, scaler = prepare_dataset(jobs.track_windows(spark, small_tables))
     reports = save_dataset(dataset, scaler, str(tmp_path / "dataset"))
