@@ -132,6 +132,22 @@ def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+def expired_states(emitted: DataFrame, ttl: int = 3600) -> DataFrame:
+    """Reports whose aircraft had been silent for over ``ttl`` seconds, so that
+    their rates restart at zero."""
+    silence = F.col("api_time") - F.col("prev_event")
+    return emitted.where(silence > ttl).select(
+        "icao24", "event_time", "api_time", F.timestamp_seconds("prev_event").alias("prev_time"), silence.alias("silence")
+    )
+
+
+def late_reports(emitted: DataFrame) -> DataFrame:
+    """Reports no newer than their aircraft's previous one."""
+    return emitted.where(F.col("prev_event").isNotNull() & (F.col("dt") <= 0)).select(
+        "icao24", "event_time", "api_time", F.timestamp_seconds("prev_event").alias("prev_time"), "dt"
+    )
+
+
 def read_stream_states(spark: SparkSession, out_path: str) -> DataFrame:
     full = STATE_SCHEMA
     return spark.read.schema(full).option("basePath", f"{out_path}/states").parquet(f"{out_path}/states").select(

@@ -7,6 +7,7 @@ from contrail.plans.ingest import backfill
 from contrail.plans.training import prepare_dataset, save_dataset
 from contrail.schemas import STATE_SCHEMA
 from contrail.sources.states import read_hourly, read_states_month
+from contrail.streaming.ingest import expired_states, late_reports
 from contrail.streaming.state import advance
 
 
@@ -72,3 +73,12 @@ def test_return_after_thirty_hours_tells_the_silence():
     state.hasTimedOut = False
     back = next(advance(("abc123",), iter([report(1000 + 30 * 3600)]), state)).iloc[0]
     assert back["dt"] == 30 * 3600 and back["prev_event"] == 1000 and back["acceleration"] == 0
+
+
+def test_expired_and_late_reports_of_the_stream(spark):
+    rows = [("a", 5000, None, None), ("b", 5000, 1400, 3600), ("c", 5000, 1399, 3601), ("d", 5000, 4990, 0), ("e", 5000, 4990, 5)]
+    emitted = spark.createDataFrame(rows, "icao24 string, api_time long, prev_event long, dt long").selectExpr(
+        "*", "timestamp_seconds(api_time) AS event_time"
+    )
+    assert [(r.icao24, r.silence) for r in expired_states(emitted).collect()] == [("c", 3601)]
+    assert [r.icao24 for r in late_reports(emitted).collect()] == ["d"]
