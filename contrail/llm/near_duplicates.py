@@ -4,8 +4,8 @@ Each text becomes its set of distinct word shingles and a signature of 64
 minima.  The forest holds 16 sorted orders of the signatures; order *t* starts
 at minimum ``4 * t`` and wraps around.  Texts that share the first four minima
 of an order form a region of it.  There, signatures that agree often enough are
-linked into rough clusters; a region too large for one step is cut where its
-neighbours share the shortest prefix, so crowded regions are searched deeper.
+linked into rough clusters; a region too large for one step is sorted by longer
+prefixes and dealt to parts, each of which overlaps the next by half.
 A pair at a similarity of 0.85 misses all 16 regions about once in 100,000.
 
 Rough clusters only narrow the search.  Inside each, full shingle sets decide
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from contrail.llm.components import connected_components
 from contrail.llm.storage import stored
 from contrail.llm.words import mix, sequence_hash, words_of
+from contrail.operators.ranking import global_rank
 
 MINIMA, DEPTH = 64, 4
 ORDERS = MINIMA // DEPTH
-#: Signature rows of a region that are compared with each other at once.
+#: Signature rows of the largest region that is compared as a whole.  In a larger
+#: one, each row is compared with so many neighbours on either side at least.
 REGION_ROWS = 2048
 #: Standard errors that a signature's estimate may lie below the threshold.
 MARGIN = 4.5
@@ -101,51 +103,49 @@ def _link_region(ids: np.ndarray, signatures: np.ndarray, least: float) -> list[
 
 
 def _region_links(least: float):
-    """Over rows sorted by region and prefix: rough links of each region."""
+    """Over rows sorted by region and part: rough links of each part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region = np.empty(0, np.int64)
-        ids, sig, tail = region, np.empty((0, MINIMA), ">u4"), np.empty((0, MINIMA), ">u4")
+        part, ids, sig = np.empty((0, 2), np.int64), np.empty(0, np.int64), np.empty((0, MINIMA), ">u4")
 
-        def out(links):
+        def closed(last: bool):
+            """Links of all parts that are complete."""
+            nonlocal part, ids, sig
+            cuts = np.flatnonzero((part[1:] != part[:-1]).any(1)) + 1
+            edges = [0, *cuts.tolist(), *([len(part)] if last else [])]
+            links = [x for at, to in zip(edges, edges[1:]) for x in _link_region(ids[at:to], sig[at:to], least)]
+            part, ids, sig = part[edges[-1] :], ids[edges[-1] :], sig[edges[-1] :]
             return pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"]
             )
 
-        def closed(last: bool):
-            """Links of all regions that are complete, or too large to wait."""
-            nonlocal region, ids, sig, tail
-            links, at = [], 0
-            cuts = np.flatnonzero(region[1:] != region[:-1]) + 1
-            for to in [*cuts.tolist(), len(region)]:
-                while to - at > REGION_ROWS:
-                    half = at + REGION_ROWS // 2
-                    shared = (tail[half : at + REGION_ROWS] == tail[half - 1 : at + REGION_ROWS - 1]).cumprod(1).sum(1)
-                    cut = half + int(shared.argmin())
-                    links += _link_region(ids[at : cut + 1], sig[at : cut + 1], least)  # with the next row
-                    at = cut
-                if to == len(region) and not last:
-                    break
-                links += _link_region(ids[at:to], sig[at:to], least)
-                at = to
-            region, ids, sig, tail = region[at:], ids[at:], sig[at:], tail[at:]
-            return out(links)
-
-        wide = lambda c: np.array([np.frombuffer(x, ">u4") for x in c.to_pylist()]).reshape(len(c), -1)
         for batch in batches:
-            region = np.concatenate([region, batch["region"].to_numpy()])
+            part = np.concatenate([part, np.stack([batch["region"].to_numpy(), batch["part"].to_numpy()], 1)])
             ids = np.concatenate([ids, batch["id"].to_numpy()])
-            new = wide(batch["signature"])
-            sig = np.concatenate([sig, new])
-            start = batch["start"].to_numpy()
-            turned = np.take_along_axis(new, (start[:, None] + np.arange(MINIMA)) % MINIMA, 1)
-            tail = np.concatenate([tail, turned])
+            new = np.array([np.frombuffer(x, ">u4") for x in batch["signature"].to_pylist()])
+            sig = np.concatenate([sig, new.reshape(len(batch), -1)])
             yield closed(False)
         yield closed(True)
 
     return run
 
 
+def _parts(members: DataFrame) -> DataFrame:
+    """(region, part, id, signature): what is compared with each other.
+
+    A region of up to ``REGION_ROWS`` rows is one part.  The rows of larger ones
+    are numbered by region and prefix, and each goes into two parts in a row.
+    """
+    columns = ["region", "part", "id", "signature"]
+    whole = members.where(F.col("size") <= REGION_ROWS).withColumn("part", F.lit(-1).cast("long"))
+    prefix = F.expr("substring(concat(signature, signature), start * 4 + 1, 64)")
+    large = global_rank(members.where(F.col("size") > REGION_ROWS), ["region", prefix, "id"])
+    step = F.floor((F.col("rank") - 1) / REGION_ROWS)
+    return whole.select(columns).unionAll(
+        large.withColumn("part", F.explode(F.sequence(F.greatest(step - 1, F.lit(0)), step))).select(columns)
+    )
+
+
 def _shingles(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,18 +217,16 @@ def near_duplicates(
     ).select("id", (F.col("t") * DEPTH).alias("start"),
              F.xxhash64("t", F.expr(f"substring(signature, t * {4 * DEPTH} + 1, {4 * DEPTH})")).alias("region"))
     forest = stored(forest, "forest")
-    shared = forest.groupBy("region").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y")
-    members = forest.join(shared, "region", "leftsemi")
+    shared = forest.groupBy("region").agg(F.min("id").alias("x"), F.max("id").alias("y"), F.count("*").alias("size"))
+    members = forest.join(shared.where("x != y").select("region", "size"), "region")
     members = stored(members.join(table.select("id", "signature").dropDuplicates(["id"]), "id"), "regions")
-    prefix = F.expr("substring(concat(signature, signature), start * 4 + 1, 64)")
     p = percent / 100
     least = p - MARGIN * (p * (1 - p) / MINIMA) ** 0.5
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rough = (
-        members.withColumn("prefix", prefix)
-        .repartitionByRange(partitions, "region", "prefix", "id")
-        .sortWithinPartitions("region", "prefix", "id")
-        .select("region", "start", "id", "signature")
+        _parts(members)
+        .repartition(partitions, "region", "part")
+        .sortWithinPartitions("region", "part")
         .mapInArrow(_region_links(least), "a long, b long")
     )
     clusters = connected_components(rough)
