@@ -21,8 +21,10 @@ RAW = "script|style|noscript|template|textarea|iframe|svg|title"
 #: Attributes, without backtracking and with a bound on their number, so that
 #: broken markup can't make a page slow.
 _ATTRIBUTES = r"""((?:[^<>"']++|"[^"]*+"|'[^']*+'){0,2000}+)"""
+#: An svg that ends in "/>" is empty; the other raw elements need an end tag.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*){_ATTRIBUTES}>|<[!?/][^<>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_ATTRIBUTES[1:-1]}(?<=/)>"
+    rf"|<({RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*){_ATTRIBUTES}>|<[!?/][^<>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -64,6 +64,11 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon name=x></svg-icon>", "<title-bar>", '<svg class="i" />', "<svg/>", "<svg><text>x</text></svg>"])
+def test_text_after_icons(tag):
+    assert main_text(f"<article><p>Before the icon.</p>{tag}<p>After the icon.</p></article>") == "Before the icon.\n\nAfter the icon."
+
+
 def test_toxicity_of_held_out_documents(spark):
     tables = data_dir("sf0.1")
     scores = document_toxicity(spark, tables).where("held_out")
