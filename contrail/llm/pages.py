@@ -27,7 +27,7 @@ _TOKEN = re.compile(
     rf"|<({RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/<>]*){_ATTRIBUTES}>|<[!?/][^<>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = set(
@@ -39,29 +39,45 @@ DEEPEST = 512
 #: An opening tag ends these open elements, unless a container stands between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = set("article aside body div dl footer form header main nav ol section table td th ul".split())
-#: Elements that never hold main text, by tag and by a word of class, id or role.
-ASIDE_TAGS = set("head nav aside footer form button select dialog menu object".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
-    r"|newsletter|subscri\w+|signup|login|share|sharing|social|sidebar|side-bar|widgets?|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|pagination|pager|toolbar|comments?|commentlist|disqus|repl(?:y|ies)|respond|discussion|related|recommended|footer|foot|contentinfo"
-    r"|complementary|masthead|topbar|site-header|page-header|search)(?=$|[\s_-])",
-    re.I,
+#: Elements that never hold main text, by tag.
+ASIDE_TAGS = set("head nav aside footer button select dialog menu object".split())
+#: Whole words of class, id or role that tell of other text than the main one.
+#: They may be joined with each other and with words for places, as in
+#: "site-footer", but not with others, as in "no-sidebar".
+_ASIDE = (
+    "(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
+    "|newsletter|subscri[a-z]+|signup|login|share|sharing|social|sidebar|side-bar|widgets?|menu|nav|navbar|navigation|breadcrumbs?"
+    "|pagination|pager|toolbar|comments?|commentlist|disqus|repl(?:y|ies)|respond|related|recommended|footer|foot|contentinfo"
+    "|complementary|masthead|topbar|site-header|page-header|search)"
 )
+_PLACE = (
+    r"(?:site|page|post|entry|main|area|box|list|item|section|wrap|wrapper|container|block|unit|slot|body|inner|outer"
+    r"|top|bottom|left|right|primary|secondary|\d+)"
+)
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*+{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*+(?!\S)", re.I)
+#: Their ids name what they are about, for links to them.
+TITLED = set("section h1 h2 h3 h4 h5 h6".split())
 
 
 class _Element:
-    __slots__ = ("tag", "names", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "names", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "size", "holds_main")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.names, self.parent, self.parts = tag, names, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.size, self.holds_main = 0, False
 
     def is_aside(self) -> bool:
-        if self.tag in ASIDE_TAGS or self.names and self.tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(self.names):
-            return True
-        return self.tag == "header" and not self.within("article")
+        return self.tag in ASIDE_TAGS or self.tag == "header" and not self.within("article")
+
+    def may_be_aside(self) -> bool:
+        """Whether it is one unless it holds the main text: pages wrap that in
+        forms, and in elements named after what stands beside it."""
+        return self.tag == "form" or self.tag not in ("html", "body", "article", "main") and self.named_aside()
+
+    def named_aside(self) -> bool:
+        return bool(self.names and ASIDE_NAMES.search(self.names))
 
     def within(self, tag: str) -> bool:
         at = self.parent
@@ -104,7 +120,8 @@ def _parse(html: str) -> tuple[_Element, list[_Element]]:
                     break
             elif stack[i].tag in CONTAINERS:
                 break
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[5])) if m[5] else ""
+        names = _NAMES.findall(m[5]) if m[5] else []
+        names = " ".join(a or b or c for kind, a, b, c in names if tag not in TITLED or kind.lower() != "id")
         element = _Element(tag, names, stack[-1])
         if hidden is None:
             if element.is_aside() and tag not in VOID and len(stack) < DEEPEST:
@@ -114,7 +131,29 @@ def _parse(html: str) -> tuple[_Element, list[_Element]]:
                 elements.append(element)
         if tag not in VOID and len(stack) < DEEPEST:
             stack.append(element)
-    return root, elements
+    return root, _without_asides(elements)
+
+
+def _without_asides(elements: list[_Element]) -> list[_Element]:
+    """Leaves out what may be an aside, unless it holds an article or a main
+    element or, on a page without these, most of the text.  With them, a long
+    advert or many comments can outweigh a short article.  A single comment can
+    be an article, too."""
+    for e in reversed(elements):
+        e.size += sum(len(x.strip()) for x in e.parts if isinstance(x, str))
+        if up := e.parent:
+            up.size += e.size
+            up.holds_main |= e.holds_main or e.tag == "main" or e.tag == "article" and not e.named_aside()
+    page, gone = elements[0], set()
+    most = math.inf if page.holds_main else page.size / 2
+    for e in elements:
+        if e.parent in gone or e.may_be_aside() and not e.holds_main and e.size <= most:
+            gone.add(e)
+    if gone:
+        elements = [e for e in elements if e not in gone]
+        for e in elements:
+            e.parts = [x for x in e.parts if isinstance(x, str) or x not in gone]
+    return elements
 
 
 def _measure(elements: list[_Element]) -> None:

@@ -69,6 +69,20 @@ def test_text_after_icons(tag):
     assert main_text(f"<article><p>Before the icon.</p>{tag}<p>After the icon.</p></article>") == "Before the icon.\n\nAfter the icon."
 
 
+@pytest.mark.parametrize("opening", [
+    '<div class="container no-sidebar">', '<div class="content-sidebar-wrap">', "<div class=sidebar>", "<form id=page>", '<section id="discussion">',
+])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_main_text_in_elements_named_after_others(opening, inner):
+    page = f"<body><div class=site-footer>Imprint</div>{opening}<{inner}>{PARAGRAPHS}</{inner}>"
+    assert main_text(page) == "First para with a link & more words.\n\nSecond para, which is long as well."
+
+
+def test_a_section_keeps_its_place_in_an_article():
+    page = f"<article>{PARAGRAPHS}<section id=discussion><h2 id=search>Search</h2>Third.</section><div class='comments-area'>Nice!</div></article>"
+    assert main_text(page).endswith("as well.\n\nSearch\n\nThird.")
+
+
 def test_toxicity_of_held_out_documents(spark):
     tables = data_dir("sf0.1")
     scores = document_toxicity(spark, tables).where("held_out")
