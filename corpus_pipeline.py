@@ -18,23 +18,37 @@ from contrail.llm.sentencepieces import encode_texts
 from contrail.llm.storage import stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows with a null id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "leftanti").select(docs.columns)
+#: Tells rows apart within a stage, also those whose id is null or repeated.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``, written so that every read sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The row with the smallest id of each group; a null id comes last."""
+    order = F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", ROW)
+    first = groups.select(ROW, group).join(rows.select(ROW, "doc_id"), ROW).groupBy(group).agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "leftsemi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    scores = toxicity.score_toxicity(docs, queries.toxicity_model(spark, tables))
-    return _without(docs, scores.where("score >= 0.5"))
+    rows = _numbered(docs)
+    scores = toxicity.score_toxicity(rows, queries.toxicity_model(spark, tables), id_col=ROW)
+    return rows.join(scores.where("score >= 0.5"), ROW, "leftanti").drop(ROW)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    rows = _numbered(docs)
+    return _first_of_each(rows, exact_duplicates(rows, id_col=ROW), "keep_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group stays, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    rows = _numbered(docs)
+    return _first_of_each(rows, near_duplicates(rows, id_col=ROW), "component_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
