@@ -60,19 +60,16 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * CODES + code(i + 1))
 
 
-def train(texts: DataFrame, sample_rows: int = 20_000) -> str:
+def train(texts: DataFrame) -> str:
     """The log-likelihood ratio of each pair of ASCII characters, random over
     ordinary, comma-separated in the order of their codes.
 
     ``texts`` has the column ``text`` and one for each fixed kind.  The models
-    are fitted on about ``sample_rows`` texts, chosen by hash, and on every
-    distinct string in them once.
+    are fitted on every distinct string in the texts once.
     """
-    every = max(1, math.ceil(texts.count() / sample_rows))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
     random = F.flatten(F.array(*[F.transform(k, lambda x: x["value"]) for k in PATTERNS]))
     ordinary = F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))
-    samples = chosen.select(F.explode(F.array(*[
+    samples = texts.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("random"), values.alias("values")) for label, values in ((True, random), (False, ordinary))
     ])).alias("s")).select("s.random", F.explode("s.values").alias("value")).distinct()
     counts = samples.select("random", F.explode(_pairs(F.col("value"))).alias("pair")).groupBy("random", "pair").count()
@@ -90,7 +87,7 @@ def train(texts: DataFrame, sample_rows: int = 20_000) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = 1.0, sample_rows: int = 20_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = 1.0
 ) -> DataFrame:
     """Where each text holds secrets: the id and ``secrets``, an array of
     (start, stop, kind) by start, in code points, ``stop`` exclusive.
@@ -105,7 +102,7 @@ def find_secrets(
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     base = lambda k: F.filter(spans(F.col("text"), *PATTERNS[k][:2]), lambda x: F.length(x["value"]) >= PATTERNS[k][2]).alias(k)
     found = texts.select("*", *map(base, PATTERNS))
-    ratios = F.split(F.lit(train(found, sample_rows)), ",").cast("array<double>")
+    ratios = F.split(F.lit(train(found)), ",").cast("array<double>")
     ratio = lambda v: F.aggregate(_pairs(v), F.lit(0.0), lambda total, p: total + F.element_at(ratios, p + 1)) / F.length(v)
     known = F.concat(*PATTERNS)
     random = F.filter(
