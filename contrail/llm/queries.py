@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import toxicity
+from contrail.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from contrail.llm.exact_duplicates import exact_duplicates
+from contrail.llm.fill_in_middle import fill_in_middle, restored_text
 from contrail.llm.mixing import mix_sources, token_count
 from contrail.llm.near_duplicates import near_duplicates
 from contrail.llm.pages import extract_pages
@@ -15,6 +17,7 @@ from contrail.llm.quality import quality_rules
 from contrail.llm.repeated_passages import remove_repeated_passages
 from contrail.llm.secrets import find_secrets
 from contrail.llm.sentencepieces import decode_tokens, encode_texts
+from contrail.llm.source_divergence import source_divergence
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,3 +92,28 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with the same text, white space aside."""
     return exact_duplicates(documents(spark, tables))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document is rearranged for filling in a middle, with digests of the
+    result and of the text restored from it."""
+    formed = fill_in_middle(documents(spark, tables))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return formed.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def source_divergence_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What sets the sources of each language apart."""
+    return source_divergence(documents(spark, tables))
+
+
+def byte_pair_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's byte-level tokens and of the bytes that they decode to."""
+    decoded = decode_byte_pairs(encode_byte_pairs(documents(spark, tables)))
+    listed = F.array_join(F.transform("tokens", lambda x: x.cast("string")), " ")
+    return decoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
+    )
