@@ -23,7 +23,12 @@ ROW = "_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``ROW``, written so that every read sees the same numbers."""
+    """``docs`` with ``ROW``: the document's id where ids tell all rows apart.
+    Otherwise the rows are numbered, and written so that every read sees the same
+    numbers."""
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if size["rows"] == size["ids"]:
+        return docs.withColumn(ROW, F.col("doc_id"))
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
@@ -35,12 +40,15 @@ def _first_of_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents whose toxicity score is under one half; null and empty texts stay."""
     rows = _numbered(docs)
     scores = toxicity.score_toxicity(rows, queries.toxicity_model(spark, tables), id_col=ROW)
     return rows.join(scores.where("score >= 0.5"), ROW, "leftanti").drop(ROW)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """One document of each text stays, the one with the smallest id; null and
+    empty texts are equal."""
     rows = _numbered(docs)
     return _first_of_each(rows, exact_duplicates(rows, id_col=ROW), "keep_id")
 
@@ -58,6 +66,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The id and token ids of every document; a null or empty text has none."""
     return encode_texts(docs)
 
 
