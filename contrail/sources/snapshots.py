@@ -16,7 +16,7 @@ def read_snapshots(spark: SparkSession, path: str, streaming: bool = False, **op
     return reader.schema(SNAPSHOT_SCHEMA).options(**options).parquet(path)
 
 
-def flatten_snapshots(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def flatten_snapshots(snapshots: DataFrame, carry: tuple[str, ...] = (), keep_empty_polls: bool = False) -> DataFrame:
     """One report per element of each snapshot's ``states`` list.
 
     ``api_time`` is the poll time and ``pos`` the element's 0-based place in
@@ -25,14 +25,18 @@ def flatten_snapshots(snapshots: DataFrame, carry: tuple[str, ...] = ()) -> Data
     twice.  ``event_time`` is the measured position time, else the poll time.
     Works on batch and streaming frames alike (no shuffle).  ``carry`` names
     extra snapshot columns to keep (an event-time column of a stream).
+    ``keep_empty_polls`` lets polls without states pass the scan, so that they
+    move a stream's watermark too; they still give no row.
     """
     carry = tuple(carry)
     exploded = snapshots.select(
         *carry,
         "poll_id",
         F.col("time").alias("api_time"),
-        F.posexplode("states").alias("pos", "s"),
+        (F.posexplode_outer if keep_empty_polls else F.posexplode)("states").alias("pos", "s"),
     )
+    if keep_empty_polls:
+        exploded = exploded.where(F.col("pos").isNotNull())
     fields = [F.col(f"s.{f}").alias(f) for f in STATE_FIELDS.fieldNames()]
     flat = exploded.select(*carry, "poll_id", "api_time", F.col("pos").cast("int").alias("pos"), *fields)
     return flat.withColumn("event_time", event_time("time_position", "api_time")).select(*REPORT_COLUMNS, *carry)

@@ -2,64 +2,74 @@
 
 Two streaming queries read the landing folder:
 
-* the ingest query drops repeated deliveries of a poll (state on ``poll_id``
-  bounded by a watermark on the poll time), validates, and runs the
-  per-aircraft state function of :mod:`contrail.streaming.state`; each
-  micro-batch is written by ``foreachBatch`` into ``batch=<id>`` folders
-  under ``y=/m=/d=/h=`` with dynamic partition overwrite, so a batch replayed
-  after a failure replaces its own files instead of adding to them;
-* the quarantine query appends rejected reports through the exactly-once
-  file sink.
-
-Progress (rows per poll time per batch) is written the same idempotent way;
-the running total is the sum over all recorded batches, so it survives
-restarts.  Snapshot files must land in arrival order.
+* the ingest query validates the reports and runs the per-aircraft state function of
+  :mod:`contrail.streaming.state`, which holds them for ``wait`` so that polls may land
+  in any order; each micro-batch is written by ``foreachBatch`` into ``batch=<id>``
+  folders with partition overwrite, so a batch replayed after a failure replaces its
+  own files instead of adding to them;
+* the quarantine query appends rejected reports through the exactly-once file sink.
+
+Below the output folder, ``states`` is the state table under ``y=/m=/d=/h=``,
+``overdue`` has the reports of polls that landed after the wait, ready for a backfill,
+``progress`` the rows per poll and the running total, and ``rejected`` what failed
+validation.  Every landed report is in one of them or repeats one that is.
+
+Reports are saved once newer polls have moved the watermark past them.  When a feed
+ends, :func:`close_feed` releases the last ones.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from contrail.functions import normalize_callsign
-from contrail.operators.ranking import running_total
 from contrail.operators.validate import rejected_reports, validate_reports
-from contrail.schemas import STATE_COLUMNS, STATE_SCHEMA
+from contrail.schemas import REPORT_COLUMNS, SNAPSHOT_SCHEMA, STATE_COLUMNS
 from contrail.sources.snapshots import flatten_snapshots, read_snapshots
 from contrail.sources.states import HOUR_PARTS, hour_parts
 from contrail.streaming import state as st
 
-COPY_DELAY = "3 hours"  # how late a poll may land, and its copies after it
-SEQ_PER_POLL = 100_000  # seq = poll time * SEQ_PER_POLL + list position
+#: How far a poll may land behind the newest one and still count.
+WAIT_SECONDS = 2 * 3600
+
+#: What the state table keeps beside its own columns, to trace a report to its poll.
+TRACE_COLUMNS = ["poll_id", "pos", "time_position", "raw_callsign", "prev_event", "dt"]
+PROGRESS_SCHEMA = "api_time long, rows long, total long, batch long"
 
 
 def emitted_reports(
     snapshots: DataFrame,
     key_ttl: int = st.KEY_TTL_SECONDS,
     ttl: int = st.STATE_TTL_SECONDS,
-    copy_delay: str = COPY_DELAY,
+    wait: int = WAIT_SECONDS,
 ) -> DataFrame:
-    """Streaming frame of emitted reports with rates (see the state function)."""
-    polls = (
-        snapshots.withColumn("_poll_ts", F.timestamp_seconds("time"))
-        .withWatermark("_poll_ts", copy_delay)
-        .dropDuplicates(["poll_id", "_poll_ts"])
-    )
-    reports = validate_reports(flatten_snapshots(polls, carry=("_poll_ts",)))
-    # As a number, since a timestamp reaches Python in the session's time zone.
-    reports = reports.withColumn("event_epoch", F.unix_seconds("event_time"))
+    """Streaming frame of emitted reports with rates, and of overdue ones (see the
+    state function)."""
+    polls = snapshots.withColumn("_poll_ts", F.timestamp_seconds("time")).withWatermark("_poll_ts", f"{wait} seconds")
+    reports = validate_reports(flatten_snapshots(polls, keep_empty_polls=True))
+    # Spark drops rows by the watermarked column before the state function sees them.  An
+    # empty column in its place keeps overdue reports in.
+    no_time = F.lit(None).cast("timestamp").alias("_poll_ts", metadata=polls.schema["_poll_ts"].metadata)
+    # The event time as a number, since a timestamp reaches Python in the session's time zone.
+    reports = reports.select("*", F.unix_seconds("event_time").alias("event_epoch"), no_time)
     fn = functools.partial(st.advance, key_ttl=key_ttl, ttl=ttl)
     return reports.groupBy("icao24").applyInPandasWithState(
         fn, st.EMITTED_SCHEMA, st.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
-def state_rows(emitted: DataFrame) -> DataFrame:
-    """The state table columns of emitted reports."""
-    return emitted.select(
+def state_rows(emitted: DataFrame, progress: DataFrame) -> DataFrame:
+    """The state table rows of emitted reports.  ``seq`` numbers them in arrival
+    order from 0, going on from the polls before by the running total in ``progress``."""
+    in_poll = Window.partitionBy("api_time").orderBy("poll_id", "pos", "icao24")
+    numbered = emitted.join(progress.select("api_time", "rows", "total"), "api_time")
+    return numbered.select(
         F.col("event_time").alias("timestamp"),
         "icao24",
         normalize_callsign("callsign").alias("callsign"),
@@ -68,28 +78,64 @@ def state_rows(emitted: DataFrame) -> DataFrame:
         F.col("baro_altitude").alias("alt"),
         "velocity", "true_track", "acceleration", "turn_rate", "vertical_rate", "on_ground", "category",
         "api_time",
-        (F.col("api_time") * SEQ_PER_POLL + F.col("pos")).alias("seq"),
-    ).select(*STATE_COLUMNS)
+        (F.col("total") - F.col("rows") + F.row_number().over(in_poll) - 1).alias("seq"),
+        F.col("callsign").alias("raw_callsign"),
+        *[c for c in TRACE_COLUMNS if c != "raw_callsign"],
+    )
 
 
-def _write_batch(out_path: str, batch: DataFrame, batch_id: int) -> None:
-    batch = batch.persist()
+def saved_before(spark: SparkSession, out_path: str, batch_id: int) -> int:
+    """Reports that the micro-batches before ``batch_id`` saved."""
     try:
-        tagged = batch.withColumn("batch", F.lit(batch_id))
-        parts = [*HOUR_PARTS, "batch"]
-        writer_opts = {"partitionOverwriteMode": "dynamic", "compression": "snappy"}
-        hour_parts(tagged, "api_time").write.mode("overwrite").options(**writer_opts).partitionBy(*parts).parquet(
-            f"{out_path}/emitted"
-        )
-        hour_parts(state_rows(batch).withColumn("batch", F.lit(batch_id)), "api_time").write.mode(
-            "overwrite"
-        ).options(**writer_opts).partitionBy(*parts).parquet(f"{out_path}/states")
-        progress = batch.groupBy("api_time").agg(F.count(F.lit(1)).alias("rows"))
-        progress.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite").options(
-            **writer_opts
-        ).partitionBy("batch").parquet(f"{out_path}/progress")
-    finally:
-        batch.unpersist()
+        recorded = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_path}/progress")
+        return recorded.where(F.col("batch") < batch_id).agg(F.max("total")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+class BatchWriter:
+    """Writes the micro-batches of the ingest query.
+
+    It remembers the running total between batches and reads it from the stored
+    progress after a restart, so a batch that is replayed gets the same numbers.
+    """
+
+    def __init__(self, out_path: str):
+        self.out_path = out_path
+        self.last: tuple[int, int] | None = None  #: batch, and total after it
+
+    def _before(self, spark: SparkSession, batch_id: int) -> int:
+        if self.last is not None and self.last[0] < batch_id:
+            return self.last[1]
+        return saved_before(spark, self.out_path, batch_id)
+
+    def _write(self, rows: DataFrame, table: str, *parts: str) -> None:
+        options = {"partitionOverwriteMode": "dynamic", "compression": "snappy"}
+        rows.write.mode("overwrite").options(**options).partitionBy(*parts, "batch").parquet(f"{self.out_path}/{table}")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, number = batch.sparkSession, F.lit(batch_id).cast("long")
+        before = self._before(spark, batch_id)
+        batch = batch.persist()
+        try:
+            emitted = batch.where(~F.col("overdue"))
+            per_poll = emitted.groupBy("api_time").agg(F.count(F.lit(1)).alias("rows"))
+            # One row for each poll of the micro-batch.
+            total = F.sum("rows").over(Window.orderBy("api_time")) + before
+            progress = per_poll.withColumns({"total": total, "batch": number}).persist()
+            rows = progress.agg(F.max("total")).first()[0]
+            if rows is not None:
+                self._write(hour_parts(state_rows(emitted, progress).withColumn("batch", number), "api_time"), "states", *HOUR_PARTS)
+                self._write(progress.coalesce(1), "progress")
+            progress.unpersist()
+            overdue = batch.where("overdue").select(*REPORT_COLUMNS, number.alias("batch"))
+            if not overdue.isEmpty():
+                self._write(overdue, "overdue")
+            self.last = batch_id, before if rows is None else rows
+        finally:
+            batch.unpersist()
 
 
 def run_ingest(
@@ -100,18 +146,20 @@ def run_ingest(
     available_now: bool = True,
     processing_time: str = "30 seconds",
     files_per_batch: int | None = None,
+    wait: int = WAIT_SECONDS,
 ):
     """Starts (or resumes from ``checkpoint``) both queries.  With
     ``available_now`` they process every landed file and stop; otherwise they
-    trigger every ``processing_time`` (the feed's poll interval).  Returns the
-    two ``StreamingQuery`` handles."""
+    trigger every ``processing_time`` (the feed's poll interval).  A poll more than
+    ``wait`` seconds behind the newest one of earlier micro-batches is overdue.  Returns
+    the two ``StreamingQuery`` handles."""
     opts = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     source = read_snapshots(spark, landing, streaming=True, **opts)
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
     ingest = (
-        emitted_reports(source)
+        emitted_reports(source, wait=wait)
         .writeStream.option("checkpointLocation", f"{checkpoint}/ingest")
-        .foreachBatch(functools.partial(_write_batch, out_path))
+        .foreachBatch(BatchWriter(out_path))
         .trigger(**trigger)
         .start()
     )
@@ -126,10 +174,53 @@ def run_ingest(
     return [ingest, quarantine]
 
 
+def close_feed(spark: SparkSession, landing: str, folder: str, wait: int = WAIT_SECONDS) -> None:
+    """Lands, in the new folder ``folder``, an empty response so far ahead of every poll in
+    ``landing`` that the next run releases all reports that wait.  Only for a feed that has
+    ended: polls that land after it are overdue."""
+    newest = read_snapshots(spark, landing).agg(F.max("time")).first()[0]
+    if newest is not None:
+        spark.createDataFrame([(None, newest + wait + 1, None)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def _table(spark: SparkSession, out_path: str, table: str, schema: str) -> DataFrame:
+    """A stored table; empty before the ingest has written it."""
+    try:
+        return spark.read.schema(schema).parquet(f"{out_path}/{table}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+_STORED_STATES = (
+    "timestamp timestamp, icao24 string, callsign string, lat double, lon double, alt double, velocity double, "
+    "true_track double, acceleration double, turn_rate double, vertical_rate double, on_ground boolean, category int, "
+    "api_time long, seq long, raw_callsign string, poll_id long, pos int, time_position long, prev_event long, dt long, "
+    "batch long"
+)
+
+
+def read_traced_states(spark: SparkSession, out_path: str) -> DataFrame:
+    """The state table with the poll of each report, the one before it and its micro-batch."""
+    return _table(spark, out_path, "states", _STORED_STATES)
+
+
+def read_stream_states(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_traced_states(spark, out_path).select(*STATE_COLUMNS)
+
+
 def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out_path}/emitted").parquet(f"{out_path}/emitted").drop(
-        *HOUR_PARTS, "batch"
-    )
+    """The saved reports as they landed, with what the state function added."""
+    stored = {"latitude": "lat", "longitude": "lon", "baro_altitude": "alt", "event_time": "timestamp", "callsign": "raw_callsign"}
+    rates = ["prev_event", "dt", "acceleration", "vertical_rate", "turn_rate"]
+    return read_traced_states(spark, out_path).select(*[F.col(stored.get(c, c)).alias(c) for c in [*REPORT_COLUMNS, *rates]])
+
+
+def read_overdue(spark: SparkSession, out_path: str) -> DataFrame:
+    """Validated reports of polls that landed after the wait, as they landed."""
+    kinds = re.sub(r"prev_event.*", "batch long", st.EMITTED_SCHEMA)
+    return _table(spark, out_path, "overdue", kinds).select(*REPORT_COLUMNS)
 
 
 def expired_states(emitted: DataFrame, ttl: int = 3600) -> DataFrame:
@@ -148,19 +239,10 @@ def late_reports(emitted: DataFrame) -> DataFrame:
     )
 
 
-def read_stream_states(spark: SparkSession, out_path: str) -> DataFrame:
-    full = STATE_SCHEMA
-    return spark.read.schema(full).option("basePath", f"{out_path}/states").parquet(f"{out_path}/states").select(
-        *STATE_COLUMNS
-    )
-
-
 def read_rejected(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path}/rejected")
 
 
 def stream_progress(spark: SparkSession, out_path: str) -> DataFrame:
-    """Rows per poll time and the running total over every recorded batch."""
-    recorded = spark.read.parquet(f"{out_path}/progress")
-    per_poll = recorded.groupBy("api_time").agg(F.sum("rows").cast("long").alias("rows"))
-    return running_total(per_poll, ["api_time"], "rows", "total").select("api_time", "rows", "total")
+    """Rows per poll time and the running total, as every micro-batch stored them."""
+    return _table(spark, out_path, "progress", PROGRESS_SCHEMA).select("api_time", "rows", "total")

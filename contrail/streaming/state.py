@@ -1,55 +1,114 @@
-"""Per-aircraft state for the live feed: recently emitted report keys and the
-last emitted report, advanced in arrival order.
+"""Per-aircraft state for the live feed: reports that wait for their turn,
+recently emitted report keys and the last emitted report.
 
-Used with ``groupBy('icao24').applyInPandasWithState`` and an event-time
-timeout on the poll time.  A micro-batch may hold several polls in any order,
-so each group's rows are sorted by arrival first; the result does not depend
-on where micro-batch boundaries fall.
+Polls land out of order.  A report is therefore held in the state of its aircraft
+until the watermark on the poll time has passed it; only then is it compared with
+the aircraft's previous report.  So the result doesn't depend on the order in which
+polls land within the wait, nor on where micro-batches end.
+
+Used with ``groupBy('icao24').applyInPandasWithState`` and an event-time timeout on
+the poll time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 KEY_TTL_SECONDS = 600
 STATE_TTL_SECONDS = 3600
+ARRIVAL = ["api_time", "poll_id", "pos"]
 
+#: ``held`` has one Arrow batch for each call that brought reports, ``held_from``
+#: the earliest poll time in it.  A call adds its own and opens only those that are due.
 STATE_SCHEMA = (
-    "has_last boolean, last_event long, last_velocity double, last_alt double, last_track double, "
-    "key_events array<long>, key_emits array<long>, max_api long"
+    "last_event long, last_velocity double, last_alt double, last_track double, "
+    "key_events array<long>, key_emits array<long>, held array<binary>, held_from array<long>"
 )
 
 EMITTED_SCHEMA = (
     "poll_id long, api_time long, pos int, icao24 string, callsign string, time_position long, "
     "latitude double, longitude double, baro_altitude double, velocity double, true_track double, "
     "on_ground boolean, category int, event_time timestamp, prev_event long, dt long, "
-    "acceleration double, vertical_rate double, turn_rate double"
+    "acceleration double, vertical_rate double, turn_rate double, overdue boolean"
 )
 
 OUTPUT_COLUMNS = [f.split()[0] for f in EMITTED_SCHEMA.split(", ")]
+HELD_COLUMNS = [*OUTPUT_COLUMNS[: OUTPUT_COLUMNS.index("prev_event")], "event_epoch"]
 
 
-def _rate(cur, prev, dt: int) -> float:
-    if cur is None or prev is None or _isnan(cur) or _isnan(prev):
-        return 0.0
-    return (cur - prev) / dt
-
-
-def _turn(cur, prev, dt: int) -> float:
-    if cur is None or prev is None or _isnan(cur) or _isnan(prev):
-        return 0.0
-    return (((cur - prev + 180.0) % 360.0) - 180.0) / dt
-
-
-def _isnan(x) -> bool:
-    return isinstance(x, float) and np.isnan(x)
+def _packed(reports: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, reports.schema) as writer:
+        writer.write_table(reports)
+    return sink.getvalue().to_pybytes()
 
 
-def _opt(x):
-    return None if x is None or _isnan(x) else float(x)
+def _release(
+    held: Sequence[bytes], held_from: Sequence[int], before: float
+) -> tuple[pd.DataFrame | None, list[bytes], list[int]]:
+    """Reports of polls before the given time in arrival order, and what stays held."""
+    due, left, left_from = [], [], []
+    for packed, first in zip(held, held_from):
+        if first >= before:
+            left.append(packed)
+            left_from.append(first)
+            continue
+        reports = pa.ipc.open_stream(packed).read_all()
+        waits = pc.greater_equal(reports["api_time"], before)
+        due.append(reports.filter(pc.invert(waits)))
+        if pc.any(waits).as_py():
+            waiting = reports.filter(waits)
+            left.append(_packed(waiting))
+            left_from.append(pc.min(waiting["api_time"]).as_py())
+    if not due:
+        return None, left, left_from
+    # A column can be empty in one part and filled in another.
+    released = pa.concat_tables(due, promote_options="permissive").to_pandas()
+    return released.sort_values(ARRIVAL, kind="stable", ignore_index=True), left, left_from
+
+
+def _first_emissions(reports: pd.DataFrame, keys: dict[int, int], key_ttl: int) -> list[int]:
+    """Rows whose event time wasn't emitted in the ``key_ttl`` seconds before;
+    ``keys`` goes on with them."""
+    rows = []
+    for i, (event, at) in enumerate(zip(reports["event_epoch"].tolist(), reports["api_time"].tolist())):
+        if event not in keys or at - keys[event] >= key_ttl:
+            keys[event] = at
+            rows.append(i)
+    return rows
+
+
+def _rated(reports: pd.DataFrame, last: tuple, ttl: int) -> pd.DataFrame:
+    """Adds the rates of each report against the one before, the first against ``last``
+    (event time, speed, altitude and heading, each None if unknown)."""
+    event = reports["event_epoch"].to_numpy(np.int64)
+    known = np.ones(len(event), bool)
+    known[0] = last[0] is not None
+    before = np.concatenate([[last[0] or 0], event[:-1]])
+    dt = event - before
+    live = known & (dt > 0) & (reports["api_time"].to_numpy(np.int64) - before <= ttl)
+
+    def change(column: str, first: float | None) -> np.ndarray:
+        now = reports[column].to_numpy(np.float64, na_value=np.nan)
+        return now - np.concatenate([[np.nan if first is None else first], now[:-1]])
+
+    def rate(difference: np.ndarray) -> np.ndarray:
+        return np.where(live & ~np.isnan(difference), difference / np.where(live, dt, 1), 0.0)
+
+    turn = (change("true_track", last[3]) + 180.0) % 360.0 - 180.0
+    return reports.assign(
+        prev_event=pd.arrays.IntegerArray(before, ~known),
+        dt=pd.arrays.IntegerArray(dt, ~known),
+        acceleration=rate(change("velocity", last[1])),
+        vertical_rate=rate(change("baro_altitude", last[2])),
+        turn_rate=rate(turn),
+        overdue=False,
+    )
 
 
 def advance(
@@ -59,60 +118,61 @@ def advance(
     key_ttl: int = KEY_TTL_SECONDS,
     ttl: int = STATE_TTL_SECONDS,
 ) -> Iterator[pd.DataFrame]:
-    """Dedup and rate the reports of one aircraft in arrival order.
+    """Dedup and rate the reports of one aircraft in arrival order, once the
+    watermark has passed their poll.
 
     A report is emitted unless its event time was last emitted less than
     ``key_ttl`` seconds of poll time earlier (suppressed repeats do not extend
     it).  Each emitted report is rated against the previous emitted one:
     zero rates without one, when ``dt <= 0`` or when the poll time is more
     than ``ttl`` seconds after the previous report's time; every emitted
-    report becomes the next reference.  When the watermark passes
-    ``last + ttl`` the keys and values are freed.  The last report time stays, so
-    that an aircraft's return tells its silence however long it was; that is one
-    number per address.  ``event_epoch`` is the event time in epoch seconds.
+    report becomes the next reference.
+
+    A report whose poll the watermark had passed before it landed comes out at once
+    with ``overdue`` set and without rates; it changes nothing else.
+
+    When the watermark passes ``last + ttl`` the keys and values are freed.  The last
+    report time stays, so that an aircraft's return tells its silence however long it
+    was; that is one number per address.  ``event_epoch`` is the event time in epoch
+    seconds.
     """
-    if state.hasTimedOut:
-        state.update((False, state.get[1], None, None, None, [], [], state.get[7]))
-        return
-    if state.exists:
-        has_last, last_event, last_vel, last_alt, last_trk, k_ev, k_em, max_api = state.get
-        keys = dict(zip(k_ev or [], k_em or []))
-        known = last_event is not None
-    else:
-        has_last, last_event, last_vel, last_alt, last_trk, keys, max_api, known = (
-            False, None, None, None, None, {}, None, False)
-
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["api_time", "poll_id", "pos"], kind="stable")
-    events = rows["event_epoch"].tolist()
-    out = []
-    for rec, ev in zip(rows.to_dict("records"), events):
-        at = int(rec["api_time"])
-        max_api = at if max_api is None else max(max_api, at)
-        seen = keys.get(ev)
-        if seen is not None and at - seen < key_ttl:
-            continue
-        keys[ev] = at
-        vel, alt, trk = _opt(rec["velocity"]), _opt(rec["baro_altitude"]), _opt(rec["true_track"])
-        if known:
-            dt = ev - last_event
-            live = has_last and dt > 0 and at - last_event <= ttl
-            prev_event = last_event
-        else:
-            dt, live, prev_event = None, False, None
-        acc = _rate(vel, last_vel, dt) if live else 0.0
-        vr = _rate(alt, last_alt, dt) if live else 0.0
-        tr = _turn(trk, last_trk, dt) if live else 0.0
-        out.append({**rec, "prev_event": prev_event, "dt": dt,
-                    "acceleration": acc, "vertical_rate": vr, "turn_rate": tr})
-        has_last, known, last_event, last_vel, last_alt, last_trk = True, True, ev, vel, alt, trk
-    if max_api is not None:
-        keys = {e: t for e, t in keys.items() if max_api - t < key_ttl}
-    state.update((has_last, last_event, last_vel, last_alt, last_trk,
-                  list(keys.keys()), list(keys.values()), max_api))
-    horizon = max([last_event + ttl] + [t + key_ttl for t in keys.values()]) if last_event is not None else 0
-    state.setTimeoutTimestamp(max(horizon * 1000, state.getCurrentWatermarkMs() + 1))
-    if out:
-        frame = pd.DataFrame(out)
-        frame["prev_event"] = frame["prev_event"].astype("Int64")
-        frame["dt"] = frame["dt"].astype("Int64")
-        yield frame[OUTPUT_COLUMNS]
+    event, velocity, altitude, track, key_events, key_emits, held, held_from = (
+        state.get if state.exists else (None, None, None, None, [], [], [], [])
+    )
+    keys, held, held_from = dict(zip(key_events or [], key_emits or [])), list(held or []), list(held_from or [])
+    now = state.getCurrentWatermarkMs() / 1000
+
+    for reports in batches:
+        late = reports["api_time"] < now
+        if late.any():
+            overdue = reports[late].assign(
+                prev_event=pd.NA, dt=pd.NA, acceleration=0.0, vertical_rate=0.0, turn_rate=0.0, overdue=True
+            )
+            yield overdue.astype({"prev_event": "Int64", "dt": "Int64"})[OUTPUT_COLUMNS]
+        if not late.all():
+            held.append(_packed(pa.Table.from_pandas(reports.loc[~late, HELD_COLUMNS], preserve_index=False)))
+            held_from.append(int(reports.loc[~late, "api_time"].min()))
+
+    due, held, held_from = _release(held, held_from, now)
+    if due is not None and (rows := _first_emissions(due, keys, key_ttl)):
+        emitted = _rated(due.iloc[rows].reset_index(drop=True), (event, velocity, altitude, track), ttl)
+        yield emitted[OUTPUT_COLUMNS]
+        newest = emitted.iloc[-1]
+        event = int(newest["event_epoch"])
+        velocity, altitude, track = (
+            None if pd.isna(newest[c]) else float(newest[c]) for c in ("velocity", "baro_altitude", "true_track")
+        )
+
+    # Later reports are of polls from the watermark on.
+    keys = {e: at for e, at in keys.items() if now - at < key_ttl}
+    if event is not None and now - event > ttl:
+        velocity = altitude = track = None
+    state.update((event, velocity, altitude, track, list(keys), list(keys.values()), held, held_from))
+    wake = list(held_from)
+    if keys:
+        wake.append(max(keys.values()) + key_ttl)
+    if velocity is not None or altitude is not None or track is not None:
+        wake.append(event + ttl)
+    if wake:
+        # At the earliest once the watermark has moved.
+        state.setTimeoutTimestamp(max(min(wake) * 1000, state.getCurrentWatermarkMs() + 1))

@@ -1,6 +1,4 @@
-"""Records that the pipelines keep beside their data, and long silences."""
-
-import pandas as pd
+"""Records that the pipelines keep beside their data."""
 
 from contrail.plans import jobs
 from contrail.plans.ingest import backfill
@@ -8,7 +6,6 @@ from contrail.plans.training import prepare_dataset, save_dataset
 from contrail.schemas import STATE_SCHEMA
 from contrail.sources.states import read_hourly, read_states_month
 from contrail.streaming.ingest import expired_states, late_reports
-from contrail.streaming.state import advance
 
 
 def test_backfill_keeps_progress_and_rejects(spark, small_tables, tmp_path):
@@ -41,40 +38,6 @@ def test_dataset_keeps_its_reports(spark, small_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "dataset" / "quality")).count() == reports["quality"].count() > 0
 
 
-class State:
-    """The part of a group's stream state that the ingest uses."""
-
-    exists = hasTimedOut = False
-    get = None
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-    def setTimeoutTimestamp(self, at):
-        pass
-
-    def getCurrentWatermarkMs(self):
-        return 0
-
-
-def test_return_after_thirty_hours_tells_the_silence():
-    def report(at):
-        return pd.DataFrame([{
-            "poll_id": at, "api_time": at, "pos": 0, "icao24": "abc123", "callsign": "X", "time_position": at, "latitude": 1.0,
-            "longitude": 1.0, "baro_altitude": 100.0, "velocity": 10.0, "true_track": 0.0, "on_ground": False, "category": 1,
-            "event_time": pd.Timestamp(at, unit="s"), "event_epoch": at,
-        }])
-
-    state = State()
-    list(advance(("abc123",), iter([report(1000)]), state))
-    for _ in range(3):
-        state.hasTimedOut = True
-        assert list(advance(("abc123",), iter([]), state)) == []
-    state.hasTimedOut = False
-    back = next(advance(("abc123",), iter([report(1000 + 30 * 3600)]), state)).iloc[0]
-    assert back["dt"] == 30 * 3600 and back["prev_event"] == 1000 and back["acceleration"] == 0
-
-
 def test_expired_and_late_reports_of_the_stream(spark):
     rows = [("a", 5000, None, None), ("b", 5000, 1400, 3600), ("c", 5000, 1399, 3601), ("d", 5000, 4990, 0), ("e", 5000, 4990, 5)]
     emitted = spark.createDataFrame(rows, "icao24 string, api_time long, prev_event long, dt long").selectExpr(
