@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.ordering import first_rows, permuted
 from contrail.operators.ranking import global_rank
 from contrail.schemas import MODEL_FEATURES, WINDOW_FEATURES
 
@@ -42,16 +43,19 @@ def split_cut(n: int, train: float = TRAIN_FRACTION) -> int:
     return int(math.floor(train * n))
 
 
-def split_windows(
-    windows: DataFrame,
-    train: float = TRAIN_FRACTION,
-    order: Sequence[str | Column] = WINDOW_KEYS,
-) -> DataFrame:
-    """Adds ``rank`` (1-based position in ``order``) and ``split``: 'train'
-    for the first floor(train * N) rows, else 'test'.  Exact repeats count as
-    windows.  The rank is a distributed exact rank, not a one-task window."""
+def split_windows(windows: DataFrame, train: float = TRAIN_FRACTION, order: Sequence[str] = WINDOW_KEYS) -> DataFrame:
+    """Adds ``split``: 'train' for the first floor(train * N) rows in ``order``,
+    else 'test'.  Exact repeats count as windows.  Only keys are counted to find the cut;
+    the windows themselves are neither sorted nor stored."""
+    cut = first_rows(windows, split_cut(windows.count(), train), order, "_train")
+    return cut.withColumn("split", F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test"))).drop("_train")
+
+
+def rank_windows(windows: DataFrame, train: float = TRAIN_FRACTION, order: Sequence[str] = WINDOW_KEYS) -> DataFrame:
+    """The columns of ``order`` with ``rank``, each row's 1-based position in it, and its
+    ``split``.  The rank is a distributed exact rank, not a one-task window."""
     cut = split_cut(windows.count(), train)
-    ranked = global_rank(windows, list(order), rank_col="rank")
+    ranked = global_rank(windows.select(*order), list(order), rank_col="rank")
     return ranked.withColumn("split", F.when(F.col("rank") <= cut, F.lit("train")).otherwise(F.lit("test")))
 
 
@@ -158,10 +162,11 @@ def shuffle_key(seed: int = SHUFFLE_SEED, keys: Sequence[str] = WINDOW_KEYS) ->
 
 
 def shuffle_order(train: DataFrame, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Adds ``shuffle_rank``, 1 to the row count: the seeded permutation of
-    the rows (exact repeats share a key and take consecutive ranks)."""
-    keyed = train.withColumn("shuffle_key", shuffle_key(seed))
-    return global_rank(keyed, ["shuffle_key"], rank_col="shuffle_rank")
+    """The keys of the rows with ``shuffle_rank``, 1 to the row count, each once: a random
+    order that the seed and the keys fix.  Rows are numbered by their keys alone."""
+    numbered = global_rank(train.select(*WINDOW_KEYS), WINDOW_KEYS, rank_col="_number")
+    place = permuted(F.col("_number"), train.count(), seed)
+    return numbered.withColumn("shuffle_rank", place).drop("_number")
 
 
 def dataset_shape(dataset: DataFrame, spark=None) -> DataFrame:

@@ -28,7 +28,10 @@ from contrail.operators.validate import rejected_reports as _rejected
 from contrail.operators.validate import require_position as _require
 from contrail.functions import normalize_callsign
 from contrail.plans import ingest as ing
+from contrail.plans.new_data import scale_new_windows as _scale_new
+from contrail.plans.new_data import store_scaler
 from contrail.plans.preprocess import build_windows
+from contrail.plans.preprocess import preprocess_month as _preprocess_month
 from contrail.plans.profiling import profile_states
 from contrail.plans.training import prepare_dataset, save_dataset
 from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA, STATE_COLUMNS, STATE_SCHEMA, WINDOWS_SCHEMA
@@ -108,6 +111,13 @@ def ingest_snapshots_batch(spark, tables):
     return read_hourly(spark, out, STATE_SCHEMA).select(*STATE_COLUMNS)
 
 
+def backfill_archive(spark, tables):
+    """Adds the snapshots' reports that the archive doesn't hold yet; returns them."""
+    out = fresh_dir(spark, "archive")
+    ing.backfill(snapshots(spark, tables), out, archive=positions(spark, tables))
+    return read_hourly(spark, out, STATE_SCHEMA).select(*STATE_COLUMNS)
+
+
 def ingest_progress(spark, tables):
     return ing.ingest_progress(ing.ingest_snapshots(snapshots(spark, tables)))
 
@@ -197,6 +207,16 @@ def build_training_windows(spark, tables):
     return build_windows(spark, positions(spark, tables), fresh_dir(spark, "windows"))
 
 
+def preprocess_month(spark, tables, year: int = 2026, month: int = 1):
+    """Lays the state table out in hourly folders, then preprocesses one month of them."""
+    states = positions(spark, tables)
+    if states.isEmpty():
+        return spark.createDataFrame([], WINDOWS_SCHEMA)
+    archive = fresh_dir(spark, "hourly")
+    write_hourly(states, archive)
+    return _preprocess_month(spark, archive, fresh_dir(spark, "windows"), year, month)
+
+
 def save_windows(spark, tables):
     out = fresh_dir(spark, "window-store")
     if write_windows(track_windows(spark, tables), out):
@@ -211,13 +231,11 @@ def select_features(spark, tables):
 
 
 def split_windows(spark, tables):
-    return ds.split_windows(track_windows(spark, tables)).select(
-        "icao24", "segment_id", "window_start", "rank", "split"
-    )
+    return ds.rank_windows(track_windows(spark, tables))
 
 
 def time_split_dataset(spark, tables):
-    return ds.split_windows(track_windows(spark, tables), order=ds.time_order()).select(
+    return ds.rank_windows(track_windows(spark, tables), order=ds.time_order()).select(
         "icao24", "segment_id", "window_start", "start_time", "rank", "split"
     )
 
@@ -249,8 +267,7 @@ def dataset_quality_report(spark, tables):
 
 
 def shuffle_train(spark, tables):
-    train = clip_scaled(spark, tables).where(F.col("split") == "train")
-    return ds.shuffle_order(train).select("icao24", "segment_id", "window_start", "shuffle_rank")
+    return ds.shuffle_order(ds.split_windows(track_windows(spark, tables)).where(F.col("split") == "train"))
 
 
 def dataset_shape(spark, tables):
@@ -264,6 +281,13 @@ def prepare_model_dataset(spark, tables):
     return spark.read.parquet(f"{out}/windows").select(*[f.name for f in _dataset_schema()])
 
 
+def scale_new_windows(spark, tables):
+    """Fits and stores the scaler of the stored windows, then scales new traffic with it."""
+    trained = fresh_dir(spark, "dataset")
+    store_scaler(track_windows(spark, tables), trained)
+    return _scale_new(spark, snapshots(spark, tables), trained, fresh_dir(spark, "new-windows"))
+
+
 def _dataset_schema():
     from contrail.schemas import DATASET_SCHEMA
     return DATASET_SCHEMA.fields

@@ -14,7 +14,8 @@ from contrail.operators.tracks import (
     segment_features,
     sliding_windows,
 )
-from contrail.schemas import WINDOW_FEATURES
+from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA, WINDOW_FEATURES
+from contrail.sources.states import read_hourly, read_states_month
 from contrail.sources.windows import empty_windows, read_windows, write_windows
 
 
@@ -45,3 +46,13 @@ def build_windows(spark: SparkSession, states: DataFrame, out_path: str) -> Data
     if write_windows(training_windows(states), out_path):
         return read_windows(spark, out_path)
     return empty_windows(spark)
+
+
+def preprocess_month(spark: SparkSession, states_path: str, out_path: str, year: int, month: int) -> DataFrame:
+    """The windows of one month of an hourly state table, stored under ``out_path``.
+
+    Only the month's folders are read, and nothing outside them counts: tracks start
+    anew at its first report, and a segment that crosses its edge is cut there.
+    """
+    states = read_states_month(read_hourly(spark, states_path, POSITIONS_SCHEMA), year, month)
+    return build_windows(spark, states.select(*POSITIONS_COLUMNS), out_path)

@@ -33,9 +33,9 @@ def prepare_dataset(
 ) -> tuple[DataFrame, DataFrame]:
     """Returns (dataset, scaler).
 
-    The windows are reduced to ``features``, split 80/20 by ``order`` with an
-    exact distributed rank (whose checkpoint makes the scaler fit and the
-    projection read the same rows).  The scaler is fitted on train
+    The windows are reduced to ``features`` and split 80/20 by ``order`` at an exact
+    cut.  They are read once to fit the scaler and once to scale them, so they should be a
+    stored table.  The scaler is fitted on train
     rows only; both splits are standardised with it, clipped and cast to
     FLOAT.  ``shuffle_key`` orders train rows pseudo-randomly.
     """

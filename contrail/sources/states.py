@@ -55,22 +55,23 @@ def hour_parts(df: DataFrame, epoch_col: str = "api_time") -> DataFrame:
     )
 
 
-def write_hourly(df: DataFrame, path: str, epoch_col: str = "api_time", mode: str = "append") -> None:
+def write_hourly(df: DataFrame, path: str, epoch_col: str = "api_time", mode: str = "append", run: str | None = None) -> None:
     """Appends rows as Snappy Parquet under ``y=YYYY/m=MM/d=DD/h=HH`` of the UTC
     hour of ``epoch_col`` (the poll time, so replays land in the same folders).
 
+    With ``run``, the files go one folder deeper into ``run=<run>`` and replace those
+    that an earlier try of the same run left in these hours.
+
     Rows are clustered by hour first so each folder gets few, large files; an
     hour too large for one task is split.
     An empty input writes no data file.
     """
-    parted = hour_parts(df, epoch_col)
-    (
-        parted.hint("rebalance", *HOUR_PARTS)
-        .write.mode(mode)
-        .option("compression", "snappy")
-        .partitionBy(*HOUR_PARTS)
-        .parquet(path)
-    )
+    parted, parts = hour_parts(df, epoch_col), list(HOUR_PARTS)
+    options = {"compression": "snappy"}
+    if run is not None:
+        parted, parts = parted.withColumn("run", F.lit(run)), [*parts, "run"]
+        mode, options["partitionOverwriteMode"] = "overwrite", "dynamic"
+    parted.hint("rebalance", *HOUR_PARTS).write.mode(mode).options(**options).partitionBy(*parts).parquet(path)
 
 
 def read_hourly(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -84,13 +85,11 @@ def read_hourly(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def next_seq(spark: SparkSession, path: str) -> int:
-    """The first arrival number that the state table at ``path`` doesn't use;
-    0 where there is no table yet."""
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``; an empty one where nothing has been written yet."""
     try:
-        last = read_hourly(spark, path, STATE_SCHEMA).agg(F.max("seq")).first()[0]
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        last = None
-    return 0 if last is None else last + 1
+        return spark.createDataFrame([], schema)

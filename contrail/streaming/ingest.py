@@ -23,7 +23,6 @@ from __future__ import annotations
 import functools
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,7 +31,7 @@ from contrail.functions import normalize_callsign
 from contrail.operators.validate import rejected_reports, validate_reports
 from contrail.schemas import REPORT_COLUMNS, SNAPSHOT_SCHEMA, STATE_COLUMNS
 from contrail.sources.snapshots import flatten_snapshots, read_snapshots
-from contrail.sources.states import HOUR_PARTS, hour_parts
+from contrail.sources.states import HOUR_PARTS, hour_parts, read_if_stored
 from contrail.streaming import state as st
 
 #: How far a poll may land behind the newest one and still count.
@@ -86,13 +85,8 @@ def state_rows(emitted: DataFrame, progress: DataFrame) -> DataFrame:
 
 def saved_before(spark: SparkSession, out_path: str, batch_id: int) -> int:
     """Reports that the micro-batches before ``batch_id`` saved."""
-    try:
-        recorded = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_path}/progress")
-        return recorded.where(F.col("batch") < batch_id).agg(F.max("total")).first()[0] or 0
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0
+    recorded = read_if_stored(spark, f"{out_path}/progress", PROGRESS_SCHEMA)
+    return recorded.where(F.col("batch") < batch_id).agg(F.max("total")).first()[0] or 0
 
 
 class BatchWriter:
@@ -183,16 +177,6 @@ def close_feed(spark: SparkSession, landing: str, folder: str, wait: int = WAIT_
         spark.createDataFrame([(None, newest + wait + 1, None)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-def _table(spark: SparkSession, out_path: str, table: str, schema: str) -> DataFrame:
-    """A stored table; empty before the ingest has written it."""
-    try:
-        return spark.read.schema(schema).parquet(f"{out_path}/{table}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 _STORED_STATES = (
     "timestamp timestamp, icao24 string, callsign string, lat double, lon double, alt double, velocity double, "
     "true_track double, acceleration double, turn_rate double, vertical_rate double, on_ground boolean, category int, "
@@ -203,7 +187,7 @@ _STORED_STATES = (
 
 def read_traced_states(spark: SparkSession, out_path: str) -> DataFrame:
     """The state table with the poll of each report, the one before it and its micro-batch."""
-    return _table(spark, out_path, "states", _STORED_STATES)
+    return read_if_stored(spark, f"{out_path}/states", _STORED_STATES)
 
 
 def read_stream_states(spark: SparkSession, out_path: str) -> DataFrame:
@@ -220,7 +204,7 @@ def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
 def read_overdue(spark: SparkSession, out_path: str) -> DataFrame:
     """Validated reports of polls that landed after the wait, as they landed."""
     kinds = re.sub(r"prev_event.*", "batch long", st.EMITTED_SCHEMA)
-    return _table(spark, out_path, "overdue", kinds).select(*REPORT_COLUMNS)
+    return read_if_stored(spark, f"{out_path}/overdue", kinds).select(*REPORT_COLUMNS)
 
 
 def expired_states(emitted: DataFrame, ttl: int = 3600) -> DataFrame:
@@ -245,4 +229,4 @@ def read_rejected(spark: SparkSession, out_path: str) -> DataFrame:
 
 def stream_progress(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows per poll time and the running total, as every micro-batch stored them."""
-    return _table(spark, out_path, "progress", PROGRESS_SCHEMA).select("api_time", "rows", "total")
+    return read_if_stored(spark, f"{out_path}/progress", PROGRESS_SCHEMA).select("api_time", "rows", "total")

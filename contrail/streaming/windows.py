@@ -16,7 +16,6 @@ Below the output folder:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from contrail.operators.tracks import (
     sliding_windows,
 )
 from contrail.schemas import STATE_COLUMNS, WINDOW_FEATURES, WINDOWS_SCHEMA
+from contrail.sources.states import read_if_stored
 from contrail.sources.windows import with_feature_names
 from contrail.streaming.ingest import PROGRESS_SCHEMA, read_traced_states
 
@@ -45,15 +45,6 @@ _VOIDS = "icao24 string, from_segment long, version long"
 _COMMITS = "clock long, version long"
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _write(rows: DataFrame, path: str, version: int) -> None:
     """Writes a version's part of a table, in place of what an earlier try left."""
     rows.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").option(
@@ -106,15 +97,15 @@ def refresh_windows(
     them, but only of closed segments: those with a later segment of their aircraft, or
     whose last report is more than ``max_gap`` seconds before the newest saved poll.
     """
-    saved = _read(spark, f"{ingest_path}/progress", PROGRESS_SCHEMA).agg(F.max("api_time"), F.max("batch")).first()
-    done = _read(spark, f"{out_path}/commits", _COMMITS).agg(F.max("version")).first()[0]
+    saved = read_if_stored(spark, f"{ingest_path}/progress", PROGRESS_SCHEMA).agg(F.max("api_time"), F.max("batch")).first()
+    done = read_if_stored(spark, f"{out_path}/commits", _COMMITS).agg(F.max("version")).first()[0]
     clock, version = saved
     if version is None or version == done:
         return False
     states = read_traced_states(spark, ingest_path).where(F.col("batch") <= version)
     kept = clip_vertical_rate(hard_filter(states))
     new = kept.where(F.col("batch") > (-1 if done is None else done)).groupBy("icao24").agg(F.min("timestamp").alias("first_new"))
-    tracks = _read(spark, f"{out_path}/tracks", _TRACKS)
+    tracks = read_if_stored(spark, f"{out_path}/tracks", _TRACKS)
     tracks = (tracks.where(F.col("version") == done) if done is not None else tracks.limit(0)).drop("version")
     restarts = _restarts(new, tracks, clock, max_gap).checkpoint(eager=True)
 
@@ -160,10 +151,10 @@ def refresh_windows(
 
 def read_stream_windows(spark: SparkSession, path: str) -> DataFrame:
     """The windows of every closed segment as of the last refresh, each once."""
-    finished = _read(spark, f"{path}/commits", _COMMITS).select("version")
+    finished = read_if_stored(spark, f"{path}/commits", _COMMITS).select("version")
     columns = WINDOWS_SCHEMA.fieldNames()
-    stored = _read(spark, f"{path}/windows", T.StructType([*WINDOWS_SCHEMA.fields, T.StructField("version", T.LongType())])).join(finished, "version", "leftsemi")
-    voids = _read(spark, f"{path}/voids", _VOIDS).join(finished, "version", "leftsemi").alias("v")
+    stored = read_if_stored(spark, f"{path}/windows", T.StructType([*WINDOWS_SCHEMA.fields, T.StructField("version", T.LongType())])).join(finished, "version", "leftsemi")
+    voids = read_if_stored(spark, f"{path}/voids", _VOIDS).join(finished, "version", "leftsemi").alias("v")
     replaced = (
         (F.col("w.icao24") == F.col("v.icao24")) & (F.col("v.version") > F.col("w.version")) & (F.col("v.from_segment") <= F.col("w.segment_id"))
     )

@@ -16,8 +16,9 @@ def windows(spark, values_by_window):
 
 
 def test_split_is_floor_of_eighty_percent(spark):
-    out = ds.split_windows(windows(spark, range(7)))
-    assert [r.split for r in out.orderBy("rank").collect()] == ["train"] * 5 + ["test"] * 2
+    for cut in (ds.split_windows, ds.rank_windows):
+        out = cut(windows(spark, range(7)))
+        assert [r.split for r in out.orderBy("window_start").collect()] == ["train"] * 5 + ["test"] * 2
 
 
 def test_scaler_uses_train_only_and_clips(spark):
