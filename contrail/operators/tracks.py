@@ -228,8 +228,10 @@ def _segment_context(
     Within an hour, windows do the work; what crosses an hour edge comes from
     a summary with one row per segment and hour, packed into one map per
     aircraft and hour and joined back on ``(icao24, _bucket)``, the keys the
-    data is already partitioned by.
+    data is already partitioned by.  Rows and summary read the same checkpoint, so
+    the segments are cut once; ``segmented`` should have no column that isn't used.
     """
+    segmented = segmented.checkpoint(eager=True)
     fill_cols, delta_cols = list(fill_cols), list(delta_cols)
     part = [*SEGMENT_KEYS, BUCKET]
     w = Window.partitionBy(*part).orderBy(*TRACK_ORDER)

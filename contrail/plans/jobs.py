@@ -30,7 +30,7 @@ from contrail.functions import normalize_callsign
 from contrail.plans import ingest as ing
 from contrail.plans.new_data import scale_new_windows as _scale_new
 from contrail.plans.new_data import store_scaler
-from contrail.plans.preprocess import build_windows
+from contrail.plans.preprocess import FEATURE_INPUT, build_windows
 from contrail.plans.preprocess import preprocess_month as _preprocess_month
 from contrail.plans.profiling import profile_states
 from contrail.plans.training import prepare_dataset, save_dataset
@@ -173,22 +173,26 @@ def segment_window_counts(spark, tables):
     return trk.segment_window_counts(trk.segment_tracks(_filtered(spark, tables)))
 
 
+def _long_segments(spark, tables):
+    return trk.filter_segments(_filtered(spark, tables).select("icao24", "timestamp", "seq", "on_ground"))
+
+
 def filter_segments(spark, tables):
-    return trk.filter_segments(_filtered(spark, tables)).select("seq", "icao24", "segment_id", "rows")
+    return _long_segments(spark, tables).select("seq", "icao24", "segment_id", "rows")
 
 
 def fill_segments(spark, tables):
-    feats = trk.segment_features(_filtered(spark, tables))
+    feats = trk.segment_features(_filtered(spark, tables).select(*FEATURE_INPUT))
     return feats.select("seq", "icao24", "segment_id", "true_track", "category")
 
 
 def delta_features(spark, tables):
-    feats = trk.segment_features(_filtered(spark, tables))
+    feats = trk.segment_features(_filtered(spark, tables).select(*FEATURE_INPUT))
     return feats.select("seq", "icao24", "segment_id", "delta_velocity", "delta_alt", "delta_heading")
 
 
 def sliding_windows(spark, tables):
-    return trk.window_members(trk.filter_segments(_filtered(spark, tables)))
+    return trk.window_members(_long_segments(spark, tables))
 
 
 def gap_sessions(spark, tables):
@@ -196,7 +200,7 @@ def gap_sessions(spark, tables):
 
 
 def resample_segments(spark, tables):
-    return _resample(trk.filter_segments(_filtered(spark, tables)))
+    return _resample(trk.filter_segments(_filtered(spark, tables).select(*FEATURE_INPUT)))
 
 
 def interpolate_gaps(spark, tables):

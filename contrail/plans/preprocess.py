@@ -18,6 +18,12 @@ from contrail.schemas import POSITIONS_COLUMNS, POSITIONS_SCHEMA, WINDOW_FEATURE
 from contrail.sources.states import read_hourly, read_states_month
 from contrail.sources.windows import empty_windows, read_windows, write_windows
 
+#: What segments and window features are made from.
+FEATURE_INPUT = [
+    "icao24", "timestamp", "seq", "on_ground", "lat", "lon", "alt", "velocity", "true_track", "acceleration", "turn_rate",
+    "vertical_rate", "category",
+]
+
 
 def training_windows(
     states: DataFrame,
@@ -27,16 +33,15 @@ def training_windows(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Strict filter, vertical-rate clip, segments, fill, deltas and every
-    ``size``-row window of the 13 features (lazy; nothing is written).
+    ``size``-row window of the 13 features.
 
-    Physical shape: one exchange on (icao24, hour) carries segmentation,
-    filling and deltas; one exchange on (icao24, segment_id, chunk) cuts the
-    windows.  Cross-hour carries are small summaries joined on the first
-    exchange's keys.  No Python runs on executors.
+    The table is scanned twice, for the columns it needs and for what crosses an hour.
+    One exchange on (icao24, hour) cuts the segments, whose rows are checkpointed; one
+    more carries filling and deltas, and one on (icao24, segment_id, chunk) cuts the
+    windows.  No Python runs on executors.
     """
-    feats = segment_features(
-        clip_vertical_rate(hard_filter(states)), max_gap=max_gap, min_len=min_len, bucket_seconds=bucket_seconds
-    )
+    used = clip_vertical_rate(hard_filter(states)).select(*FEATURE_INPUT)
+    feats = segment_features(used, max_gap=max_gap, min_len=min_len, bucket_seconds=bucket_seconds)
     return sliding_windows(feats, WINDOW_FEATURES, size=size)
 
 
