@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from contrail.llm.words import mix
 #: Digests that one shard should hold at most, on average.
 SHARD_DIGESTS = 500_000
 
+_FOUND = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("n", pa.int64())])
+
 
 class PerfectHash:
     """Numbers n distinct keys from 0 to n - 1.
@@ -60,12 +63,14 @@ class PerfectHash:
 
 
 def _digests(table: pa.Table) -> np.ndarray:
-    """The digests as rows of four numbers; a side without rows has no columns."""
-    digests = table["digest"].to_pylist() if table.num_columns else []
+    """The digests as rows of four numbers; a side without rows lacks the column."""
+    digests = table["digest"].to_pylist() if table.num_rows else []
     return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 4)
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Each asked digest with the id that stays: its slot's if all bytes are equal,
+    else its own smallest one."""
     keys, wanted = _digests(known), _digests(asked)
     winners = np.zeros(len(keys), np.int64)
     slots = np.zeros_like(keys)
@@ -73,13 +78,15 @@ def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
     at = number(keys)
     if len(keys):
         slots[at], winners[at] = keys, known["winner"].to_numpy()
+    if not len(wanted):
+        return _FOUND.empty_table()
     found = number(wanted)
     member = found >= 0
     member[member] = (slots[found[member]] == wanted[member]).all(1)
-    keep = np.zeros(len(wanted), np.int64)
-    keep[member] = winners[found[member]]
-    digests = pa.array([x.tobytes() for x in wanted], pa.binary())
-    return pa.table({"digest": digests, "winner": pa.array(keep, mask=~member)})
+    winner = np.zeros(len(wanted), np.int64)
+    winner[member] = winners[found[member]]
+    keep = pc.if_else(pa.array(member), pa.array(winner), asked["least"])
+    return pa.table([asked["digest"], keep, asked["n"]], schema=_FOUND)
 
 
 def normal_text(text: Column) -> Column:
@@ -93,8 +100,9 @@ def exact_duplicates(
     """Which text stands for each text, comparing them with white space
     normalised.
 
-    ``history`` is an earlier table with the same columns; without it ``docs``
-    is its own history.  Returns a row per row of ``docs``: the id, ``keep_id``
+    ``history`` is an earlier table with the same columns; without it, the lower half
+    of the ids in ``docs`` is the history of the rest.  Texts that the history lacks are
+    grouped among themselves.  Returns a row per row of ``docs``: the id, ``keep_id``
     (the smallest id in the history with this text, else the smallest one in
     ``docs``), ``group_size`` (rows of ``docs`` with this text), ``kept`` (the
     id is ``keep_id``) and ``text_sha256``.  A null text is an empty one.
@@ -108,18 +116,25 @@ def exact_duplicates(
         )
 
     own = stored(digests(docs), "digests")
-    groups = stored(own.groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("group_size")), "groups")
-    known = groups if history is None else digests(history).groupBy("digest").agg(F.min("id").alias("least"))
-    known = known.where("least is not null").select("digest", F.col("least").alias("winner"))
-    shards = 1 + groups.count() // SHARD_DIGESTS
+    if history is None:
+        half = own.agg(F.percentile_approx("id", 0.5, 100)).first()[0]
+        lower = F.coalesce(F.col("id") <= half, F.lit(False))
+        rest, past = own.where(~lower), own.where(lower)
+    else:
+        rest, past = own, digests(history).where("id is not null")
+    known = past.groupBy("digest").agg(F.min("id").alias("winner"), F.count("*").alias("n"))
+    asked = rest.groupBy("digest").agg(F.min("id").alias("least"), F.count("*").alias("n"))
+    shards = 1 + past.count() // SHARD_DIGESTS
     shards = max(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
-    found = (
-        groups.select("digest", shard).groupBy("shard")
-        .cogroup(known.select("*", shard).groupBy("shard"))
-        .applyInArrow(_look_up, "digest binary, winner long")
+    groups = (
+        asked.select("*", shard).groupBy("shard")
+        .cogroup(known.select("digest", "winner", shard).groupBy("shard"))
+        .applyInArrow(_look_up, "digest binary, keep_id long, n long")
     )
-    keep = groups.join(found, "digest").select("digest", "group_size", F.coalesce("winner", "least").alias("keep_id"))
+    if history is None:
+        groups = groups.unionByName(known.withColumnRenamed("winner", "keep_id"))
+    keep = groups.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
     return own.join(keep, "digest").select(
         F.col("id").alias(id_col),
         "keep_id",
