@@ -62,16 +62,16 @@ class PerfectHash:
         return slot
 
 
-def _digests(table: pa.Table) -> np.ndarray:
-    """The digests as rows of four numbers; a side without rows lacks the column."""
-    digests = table["digest"].to_pylist() if table.num_rows else []
+def _digests(table: pa.Table, column: str) -> np.ndarray:
+    """The digests as rows of four numbers; a side without rows has no columns."""
+    digests = table[column].to_pylist() if table.num_columns else []
     return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 4)
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Each asked digest with the id that stays: its slot's if all bytes are equal,
     else its own smallest one."""
-    keys, wanted = _digests(known), _digests(asked)
+    keys, wanted = _digests(known, "known"), _digests(asked, "digest")
     winners = np.zeros(len(keys), np.int64)
     slots = np.zeros_like(keys)
     number = PerfectHash(keys)
@@ -127,9 +127,11 @@ def exact_duplicates(
     shards = 1 + past.count() // SHARD_DIGESTS
     shards = max(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
+    # Under a name of its own, since both sides can come from one table.
+    slots = known.select(F.col("digest").alias("known"), F.col("winner").alias("winner"), shard)
     groups = (
         asked.select("*", shard).groupBy("shard")
-        .cogroup(known.select("digest", "winner", shard).groupBy("shard"))
+        .cogroup(slots.groupBy("shard"))
         .applyInArrow(_look_up, "digest binary, keep_id long, n long")
     )
     if history is None:
