@@ -1,4 +1,4 @@
-"""Cuts, shuffles and quantiles that move keys or counts instead of rows."""
+"""Cuts, shuffles, quantiles and densities that move keys or counts instead of rows."""
 
 import datetime as dt
 import random
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators.ordering import first_rows, permuted
-from contrail.operators.stats import exact_quantiles
+from contrail.operators.stats import density_curve, exact_quantiles
 
 
 @pytest.mark.parametrize("n", [0, 1, 7, 24, 25, 26, 59, 60, 99])
@@ -40,3 +40,15 @@ def test_quantiles_of_a_value_that_most_rows_have(spark):
     probs = [0.0, 0.001, 0.05, 0.25, 0.5, 0.95, 0.999, 1.0]
     got = {(r.g, r.prob): r.v for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", probs).collect()}
     assert got == {(g, p): pytest.approx(np.quantile(vs, p)) for g, vs in values.items() for p in probs}
+
+
+def test_density_of_a_continuous_column_stays_close(spark):
+    draw = np.random.default_rng(3)
+    values = np.concatenate([draw.normal(100, 20, 3000), draw.normal(230, 8, 1000)])
+    h = values.std(ddof=1) * len(values) ** -0.2
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    for cells, error in ((10_000, 1e-9), (1000, ((np.ptp(values) / 1000) / h) ** 2 / 8)):
+        curve = density_curve(df, "v", 50, cells=cells).orderBy("point").collect()
+        x = np.array([r.x for r in curve])[:, None]
+        exact = np.exp(-(((x - values) / h) ** 2) / 2).sum(1) / np.sqrt(2 * np.pi) / h * np.ptp(values) / 50
+        assert len(curve) == 200 and np.abs([r.density for r in curve] - exact).max() <= error * exact.max()
