@@ -2,8 +2,10 @@
 
 For every element of a page, the density of its text is the characters per
 tag, lowered where much of the text is links.  The element whose children have
-the largest sum of densities holds the main text; the least density on its way
-up to the body is the threshold that its siblings must reach to join it.
+the largest sum of densities holds the main text; inline elements are part of
+their block's text and add nothing to such a sum.  The least density on its way
+up to the body is the threshold that what stands beside this way must reach to
+join it; headings and what holds only them always do.
 """
 
 from __future__ import annotations
@@ -55,16 +57,19 @@ _PLACE = (
     r"|top|bottom|left|right|primary|secondary|\d+)"
 )
 ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*+{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*+(?!\S)", re.I)
+#: Of these words, the ones that themes also give to elements around the main text.
+WRAPPING = re.compile(r"side-?bar|widget|menu|nav|search|modal|popup|overlay|share|sharing|(?:site|page)-header", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Their ids name what they are about, for links to them.
-TITLED = set("section h1 h2 h3 h4 h5 h6".split())
+TITLED = HEADINGS | {"section"}
 
 
 class _Element:
-    __slots__ = ("tag", "names", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total", "size", "holds_main")
+    __slots__ = ("tag", "names", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "heading_chars", "density", "total", "size", "holds_main")
 
     def __init__(self, tag: str, names: str, parent: _Element | None):
         self.tag, self.names, self.parent, self.parts = tag, names, parent, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.heading_chars = 0
         self.density = self.total = 0.0
         self.size, self.holds_main = 0, False
 
@@ -79,6 +84,15 @@ class _Element:
     def named_aside(self) -> bool:
         return bool(self.names and ASIDE_NAMES.search(self.names))
 
+    def joins(self, least: float) -> bool:
+        """Whether it belongs to the main text that it stands beside."""
+        plain = self.tag not in BLOCKS and self.link_chars < self.chars
+        return self.density >= least or plain or self.heading_chars == self.chars
+
+    def may_wrap(self) -> bool:
+        """Whether elements of this name are also found around the main text."""
+        return not self.named_aside() or bool(WRAPPING.search(self.names))
+
     def within(self, tag: str) -> bool:
         at = self.parent
         while at is not None and at.tag != tag:
@@ -136,18 +150,17 @@ def _parse(html: str) -> tuple[_Element, list[_Element]]:
 
 def _without_asides(elements: list[_Element]) -> list[_Element]:
     """Leaves out what may be an aside, unless it holds an article or a main
-    element or, on a page without these, most of the text.  With them, a long
-    advert or many comments can outweigh a short article.  A single comment can
+    element or, where its name allows for that, most of the page's text.  An
+    advert or comments may well outweigh a short article.  A single comment can
     be an article, too."""
     for e in reversed(elements):
         e.size += sum(len(x.strip()) for x in e.parts if isinstance(x, str))
         if up := e.parent:
             up.size += e.size
             up.holds_main |= e.holds_main or e.tag == "main" or e.tag == "article" and not e.named_aside()
-    page, gone = elements[0], set()
-    most = math.inf if page.holds_main else page.size / 2
+    half, gone = elements[0].size / 2, set()
     for e in elements:
-        if e.parent in gone or e.may_be_aside() and not e.holds_main and e.size <= most:
+        if e.parent in gone or e.may_be_aside() and not e.holds_main and (e.size <= half or not e.may_wrap()):
             gone.add(e)
     if gone:
         elements = [e for e in elements if e not in gone]
@@ -161,11 +174,14 @@ def _measure(elements: list[_Element]) -> None:
         e.chars += sum(len(x.strip()) for x in e.parts if isinstance(x, str))
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.tags + 1
+        if e.tag in HEADINGS:
+            e.heading_chars = e.chars
         if up := e.parent:
             up.chars += e.chars
             up.tags += e.tags + 1
             up.link_chars += e.link_chars
             up.link_tags += e.link_tags
+            up.heading_chars += e.heading_chars
     page = elements[0]
     page_links = page.link_chars / max(1, page.chars)
     for e in reversed(elements):
@@ -174,7 +190,7 @@ def _measure(elements: list[_Element]) -> None:
             base = math.log(e.chars / plain * e.link_chars + page_links * e.chars + math.e)
             ratio = e.chars / max(1, e.link_chars) * tags / max(1, e.link_tags)
             e.density = e.chars / tags * max(0.0, math.log(max(ratio, 1.0)) / math.log(base + 1))
-        if e.parent:
+        if e.parent and e.tag in BLOCKS:
             e.parent.total += e.density
 
 
@@ -199,23 +215,14 @@ def main_text(html: str | None) -> str:
     root, elements = _parse(html or "")
     _measure(elements)
     best = max(elements, key=lambda e: e.total)
-    if not best.total:
-        best = root
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    least = min(e.density for e in path)
-    chosen = [best]
-    if outer := [e for e in path if e.tag in ("article", "main")]:
-        chosen = [outer[-1]]
-    elif best.parent:
-        chosen = [
-            e for e in best.parent.parts
-            if e is best or isinstance(e, _Element) and e.density >= least and (e.tag == best.tag or e.tag in BLOCKS - {"div"})
-        ]
+    way = [best]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    least = min(e.density for e in way)
+    for inner, outer in zip(way, way[1:]):
+        outer.parts = [x for x in outer.parts if x is inner or isinstance(x, str) or x.joins(least)]
     out: list[list[str]] = [[]]
-    for e in chosen:
-        _blocks(e, out)
+    _blocks(root, out)
     return "\n\n".join(x for x in (" ".join("".join(b).split()) for b in out) if x)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from contrail.llm.chat import format_conversations, read_conversations, token_count
-from contrail.llm.pages import main_text
+from contrail.llm.pages import extract_pages, main_text
 from contrail.llm.queries import document_toxicity
 from contrail.llm.sentencepieces import decode_tokens, encode_texts
 from tests.conftest import data_dir
@@ -78,6 +78,28 @@ def test_main_text_in_elements_named_after_others(opening, inner):
     assert main_text(page) == "First para with a link & more words.\n\nSecond para, which is long as well."
 
 
+def test_density_finds_the_text_without_article_elements(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.01')}/pages.parquet")
+    renamed = pages.withColumn("html", F.regexp_replace("html", "<(/?)article", "<$1div"))
+    texts = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert any(texts.values()) and {r.page_id: r.text for r in extract_pages(renamed).collect()} == texts
+
+
+def test_text_beside_the_densest_part():
+    page = (
+        f"<body><div><div><h1>Title</h1></div><div><p>{'An opening paragraph of some length. ' * 3}</div><div>{PARAGRAPHS}<p>{'Long text. ' * 30}</div></div>"
+        "<div><a href=1>More</a> <a href=2>Older</a></div>"
+    )
+    found = main_text(page)
+    assert found.startswith("Title\n\nAn opening") and found.endswith("Long text.")
+
+
+def test_pages_without_rows_or_html(spark):
+    pages = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>a</p>", "y")], "page_id long, url string, html string, text string")
+    assert sorted((r.text, r.n_chars) for r in extract_pages(pages).collect()) == [("", 0), ("a", 1)]
+    assert extract_pages(pages.limit(0)).isEmpty()
+
+
 def test_a_section_keeps_its_place_in_an_article():
     page = f"<article>{PARAGRAPHS}<section id=discussion><h2 id=search>Search</h2>Third.</section><div class='comments-area'>Nice!</div></article>"
     assert main_text(page).endswith("as well.\n\nSearch\n\nThird.")
