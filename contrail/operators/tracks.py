@@ -163,7 +163,7 @@ def segment_window_counts(segments: DataFrame, min_len: int = MIN_SEGMENT_ROWS,
     )
 
 
-def _metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def great_circle(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance between two positions in degrees."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), F.lit(2))
     chord = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
@@ -182,7 +182,7 @@ def segment_summary(
     rows = previous(
         _segment_rows(states, max_gap, True, "segment_id", bucket_seconds), ["icao24"], TRACK_ORDER, BUCKET, ["lat", "lon"]
     )
-    step = _metres(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
+    step = great_circle(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
     micros = F.unix_micros("timestamp")
     per_segment = rows.groupBy(*SEGMENT_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),

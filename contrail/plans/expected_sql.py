@@ -469,6 +469,54 @@ SELECT make_timestamp((time // 3600) * 3600000000) AS hour, count(*) AS polls,
        max(gap) AS longest_gap, max(landed_at - time) AS max_delay
 FROM polls JOIN gaps USING (time) LEFT JOIN landed USING (poll_id) GROUP BY time // 3600"""
 
+FLIGHT_LOG = """
+WITH marked AS (
+  SELECT *, epoch(timestamp) AS t, lag(on_ground) OVER w AS before_ground, epoch(lag(timestamp) OVER w) AS before_t,
+         lag(lat) OVER w AS before_lat, lag(lon) OVER w AS before_lon,
+         lead(on_ground) OVER w AS after_ground, epoch(lead(timestamp) OVER w) AS after_t,
+         lead(lat) OVER w AS after_lat, lead(lon) OVER w AS after_lon
+  FROM positions WHERE on_ground IS NOT NULL WINDOW w AS (PARTITION BY icao24 ORDER BY timestamp, seq)
+),
+air AS (
+  SELECT *, sum(CASE WHEN before_t IS NULL OR before_ground OR t - before_t > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY icao24 ORDER BY timestamp, seq) AS flight
+  FROM marked WHERE NOT on_ground
+),
+names AS (
+  SELECT icao24, flight, callsign, row_number() OVER (PARTITION BY icao24, flight ORDER BY count(*) DESC, callsign) AS place
+  FROM air WHERE callsign NOT IN ('', 'Unknown') GROUP BY icao24, flight, callsign
+),
+flights AS (
+  SELECT icao24, flight, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS reports,
+         arg_min(struct_pack(ok := before_ground AND t - before_t <= 3600, lat := before_lat, lon := before_lon), struct_pack(t := t, s := seq)) AS a,
+         arg_max(struct_pack(ok := after_ground AND after_t - t <= 3600, lat := after_lat, lon := after_lon), struct_pack(t := t, s := seq)) AS z
+  FROM air GROUP BY icao24, flight
+)
+SELECT f.icao24, f.flight::BIGINT AS flight, n.callsign, start_time, end_time, reports,
+       CASE WHEN a.ok THEN a.lat END AS takeoff_lat, CASE WHEN a.ok THEN a.lon END AS takeoff_lon,
+       CASE WHEN z.ok THEN z.lat END AS landing_lat, CASE WHEN z.ok THEN z.lon END AS landing_lon
+FROM flights f LEFT JOIN names n ON n.icao24 = f.icao24 AND n.flight = f.flight AND n.place = 1"""
+
+SEPARATION_LOSSES = "WITH " + _INGESTED + """,
+air AS (SELECT * FROM ingested WHERE NOT on_ground AND alt IS NOT NULL),
+pairs AS (
+  SELECT a.icao24 AS icao24_a, b.icao24 AS icao24_b, a.api_time, round(abs(a.alt - b.alt), 2) AS level,
+         2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance
+  FROM air a JOIN air b ON a.api_time = b.api_time AND a.icao24 < b.icao24
+),
+losses AS (SELECT * FROM pairs WHERE distance < 9260 AND level < 304.8),
+polls AS (SELECT DISTINCT icao24_a, icao24_b, api_time FROM losses),
+starts AS (
+  SELECT *, CASE WHEN api_time - lag(api_time) OVER w <= 300 THEN 0 ELSE 1 END AS new
+  FROM polls WINDOW w AS (PARTITION BY icao24_a, icao24_b ORDER BY api_time)
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY icao24_a, icao24_b ORDER BY api_time) AS encounter FROM starts)
+SELECT icao24_a, icao24_b, to_timestamp(min(api_time)) AS start_time, to_timestamp(max(api_time)) AS end_time,
+       count(DISTINCT api_time) AS polls, min(distance) AS distance,
+       arg_min(level, struct_pack(d := distance, l := level)) AS altitude_difference
+FROM numbered JOIN losses USING (icao24_a, icao24_b, api_time) GROUP BY icao24_a, icao24_b, encounter"""
+
 BY_JOB = {
     "segment_summary": SEGMENT_SUMMARIES,
     "anomalous_segments": ANOMALOUS_SEGMENTS,
@@ -533,4 +581,6 @@ BY_JOB = {
     "top_aircraft_intervals": TOP_AIRCRAFT_INTERVALS,
     "top_altitude_profiles": TOP_ALTITUDE_PROFILES,
     "tracks_of_rich_aircraft": TRACKS_OF_RICH_AIRCRAFT,
+    "flight_log": FLIGHT_LOG,
+    "separation_losses": SEPARATION_LOSSES,
 }

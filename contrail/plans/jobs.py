@@ -16,21 +16,26 @@ from contrail.operators import profile as prof
 from contrail.operators import sampling as smp
 from contrail.operators import tracks as trk
 from contrail.operators.dedup import dedup_reports as _dedup
+from contrail.operators.drift import feature_drift as _feature_drift
 from contrail.operators.feed import feed_health as _feed_health
+from contrail.operators.flights import flight_log as _flight_log
 from contrail.operators.kinematics import kinematics as _kinematics
 from contrail.operators.kinematics import late_reports as _late
 from contrail.operators.kinematics import state_expiry_resets as _expiry
 from contrail.operators.resample import interpolate_gaps as _interpolate
 from contrail.operators.resample import resample_segments as _resample
+from contrail.operators.separation import separation_losses as _separation_losses
 from contrail.operators.stats import density_curve, histogram
 from contrail.operators.validate import plausible_states as _plausible
 from contrail.operators.validate import rejected_reports as _rejected
 from contrail.operators.validate import require_position as _require
 from contrail.functions import normalize_callsign
 from contrail.plans import ingest as ing
+from contrail.plans.anomalies import detect_anomalies as _detect_anomalies
+from contrail.plans.anomalies import train_detector
 from contrail.plans.new_data import scale_new_windows as _scale_new
 from contrail.plans.new_data import store_scaler
-from contrail.plans.preprocess import FEATURE_INPUT, build_windows
+from contrail.plans.preprocess import FEATURE_INPUT, build_windows, training_windows
 from contrail.plans.preprocess import preprocess_month as _preprocess_month
 from contrail.plans.profiling import profile_states
 from contrail.plans.training import prepare_dataset, save_dataset
@@ -454,3 +459,27 @@ def numeric_features(spark, tables):
 
 def feed_health(spark, tables):
     return _feed_health(snapshots(spark, tables), spark.read.parquet(f"{tables}/deliveries.parquet"))
+
+
+# ---------------------------------------------------------------- watching traffic
+
+def flight_log(spark, tables):
+    return _flight_log(positions(spark, tables))
+
+
+def separation_losses(spark, tables):
+    return _separation_losses(ing.ingest_snapshots(snapshots(spark, tables)))
+
+
+def detect_anomalies(spark, tables):
+    """Trains and stores a detector on the stored windows, then scores new traffic with it."""
+    trained = fresh_dir(spark, "detector")
+    train_detector(track_windows(spark, tables), trained)
+    return _detect_anomalies(spark, snapshots(spark, tables), trained, fresh_dir(spark, "anomalies"))
+
+
+def feature_drift(spark, tables):
+    """Compares the windows of new traffic with the train split of the stored ones."""
+    train = _split_selected(spark, tables).where(F.col("split") == "train")
+    new = ds.select_features(training_windows(ing.ingest_snapshots(snapshots(spark, tables))))
+    return _feature_drift(train, new, ds.fit_scaler(train))
