@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from contrail.operators import tracks as trk
 from contrail.operators.kinematics import kinematics
 from contrail.operators.dedup import dedup_reports
+from contrail.operators.resample import interpolate_gaps, resample_segments
 from contrail.operators.validate import validate_reports
 from contrail.sources.snapshots import flatten_snapshots, read_snapshots
 from contrail.sources.states import read_states
 from tests.compare import rows_of
 from tests.conftest import data_dir
+from tests.helpers import positions
 
 ONE_BUCKET = 10**10
 
@@ -57,3 +59,14 @@ def test_hot_aircraft_spreads_over_tasks(spark, states):
     parted = trk.with_track_bucket(states.where(F.col("icao24") == top)).repartition(8, "icao24", "_bucket")
     used = parted.select(F.spark_partition_id().alias("p")).distinct().count()
     assert used > 1
+
+
+def test_a_larger_table_is_resampled_in_more_tasks_not_larger_ones(spark):
+    """Twelve aircraft with 500 reports each, some without a speed for a while."""
+    states = positions(spark, [
+        {"icao24": f"a{a}", "timestamp": 40 * i + a, "velocity": None if i // 3 % 4 == a % 4 else float(i * a % 97), "alt": 900.0}
+        for a in range(12) for i in range(500)
+    ]).withColumns({"segment_id": F.floor(F.col("seq") / 250), "time_diff": F.lit(40.0)})
+    many, few = (interpolate_gaps(resample_segments(states, rows_per_task=n)) for n in (100, 10**9))
+    same(many, few)
+    assert many.rdd.getNumPartitions() == 60 and few.rdd.getNumPartitions() <= 8
