@@ -6,6 +6,9 @@ until the watermark on the poll time has passed it; only then is it compared wit
 the aircraft's previous report.  So the result doesn't depend on the order in which
 polls land within the wait, nor on where micro-batches end.
 
+There are far more aircraft than reports of one in a micro-batch, so what a call costs
+besides its rows counts most: columns are plain arrays, and each call makes one frame.
+
 Used with ``groupBy('icao24').applyInPandasWithState`` and an event-time timeout on
 the poll time.
 """
@@ -17,7 +20,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 KEY_TTL_SECONDS = 600
 STATE_TTL_SECONDS = 3600
@@ -48,9 +50,7 @@ def _packed(reports: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _release(
-    held: Sequence[bytes], held_from: Sequence[int], before: float
-) -> tuple[pd.DataFrame | None, list[bytes], list[int]]:
+def _release(held: Sequence[bytes], held_from: Sequence[int], before: float) -> tuple[pa.Table | None, list[bytes], list[int]]:
     """Reports of polls before the given time in arrival order, and what stays held."""
     due, left, left_from = [], [], []
     for packed, first in zip(held, held_from):
@@ -59,56 +59,59 @@ def _release(
             left_from.append(first)
             continue
         reports = pa.ipc.open_stream(packed).read_all()
-        waits = pc.greater_equal(reports["api_time"], before)
-        due.append(reports.filter(pc.invert(waits)))
-        if pc.any(waits).as_py():
-            waiting = reports.filter(waits)
-            left.append(_packed(waiting))
-            left_from.append(pc.min(waiting["api_time"]).as_py())
+        at = reports["api_time"].to_numpy()
+        waits = at >= before
+        if waits.any():
+            left.append(_packed(reports.filter(pa.array(waits))))
+            left_from.append(int(at[waits].min()))
+            reports = reports.filter(pa.array(~waits))
+        due.append(reports)
     if not due:
         return None, left, left_from
     # A column can be empty in one part and filled in another.
-    released = pa.concat_tables(due, promote_options="permissive").to_pandas()
-    return released.sort_values(ARRIVAL, kind="stable", ignore_index=True), left, left_from
+    released = pa.concat_tables(due, promote_options="permissive") if len(due) > 1 else due[0]
+    order = np.lexsort([released[c].to_numpy() for c in reversed(ARRIVAL)])
+    return released.take(pa.array(order)), left, left_from
 
 
-def _first_emissions(reports: pd.DataFrame, keys: dict[int, int], key_ttl: int) -> list[int]:
+def _first_emissions(reports: pa.Table, keys: dict[int, int], key_ttl: int) -> list[int]:
     """Rows whose event time wasn't emitted in the ``key_ttl`` seconds before;
     ``keys`` goes on with them."""
     rows = []
-    for i, (event, at) in enumerate(zip(reports["event_epoch"].tolist(), reports["api_time"].tolist())):
+    for i, (event, at) in enumerate(zip(reports["event_epoch"].to_numpy().tolist(), reports["api_time"].to_numpy().tolist())):
         if event not in keys or at - keys[event] >= key_ttl:
             keys[event] = at
             rows.append(i)
     return rows
 
 
-def _rated(reports: pd.DataFrame, last: tuple, ttl: int) -> pd.DataFrame:
+def _rated(reports: pa.Table, last: tuple, ttl: int) -> tuple[pd.DataFrame, tuple]:
     """Adds the rates of each report against the one before, the first against ``last``
-    (event time, speed, altitude and heading, each None if unknown)."""
-    event = reports["event_epoch"].to_numpy(np.int64)
+    (event time, speed, altitude and heading, each None if unknown).  Also returns the
+    ``last`` of the reports that follow."""
+    event = reports["event_epoch"].to_numpy()
     known = np.ones(len(event), bool)
     known[0] = last[0] is not None
     before = np.concatenate([[last[0] or 0], event[:-1]])
     dt = event - before
-    live = known & (dt > 0) & (reports["api_time"].to_numpy(np.int64) - before <= ttl)
-
-    def change(column: str, first: float | None) -> np.ndarray:
-        now = reports[column].to_numpy(np.float64, na_value=np.nan)
-        return now - np.concatenate([[np.nan if first is None else first], now[:-1]])
+    live = known & (dt > 0) & (reports["api_time"].to_numpy() - before <= ttl)
+    seconds = np.where(live, dt, 1)
+    values = [reports[c].to_numpy().astype(np.float64) for c in ("velocity", "baro_altitude", "true_track")]
+    speed, climb, turn = (
+        now - np.concatenate([[np.nan if first is None else first], now[:-1]]) for now, first in zip(values, last[1:])
+    )
 
     def rate(difference: np.ndarray) -> np.ndarray:
-        return np.where(live & ~np.isnan(difference), difference / np.where(live, dt, 1), 0.0)
-
-    turn = (change("true_track", last[3]) + 180.0) % 360.0 - 180.0
-    return reports.assign(
-        prev_event=pd.arrays.IntegerArray(before, ~known),
-        dt=pd.arrays.IntegerArray(dt, ~known),
-        acceleration=rate(change("velocity", last[1])),
-        vertical_rate=rate(change("baro_altitude", last[2])),
-        turn_rate=rate(turn),
-        overdue=False,
-    )
+        return np.where(live & ~np.isnan(difference), difference / seconds, 0.0)
+
+    added = [
+        pa.array(before, mask=~known),
+        pa.array(dt, mask=~known),
+        *[rate(difference) for difference in (speed, climb, (turn + 180.0) % 360.0 - 180.0)],
+        np.zeros(len(event), bool),
+    ]
+    rated = pa.table([*reports.select(HELD_COLUMNS[:-1]).columns, *added], OUTPUT_COLUMNS).to_pandas(use_threads=False)
+    return rated, (int(event[-1]), *[None if np.isnan(now[-1]) else float(now[-1]) for now in values])
 
 
 def advance(
@@ -143,25 +146,22 @@ def advance(
     now = state.getCurrentWatermarkMs() / 1000
 
     for reports in batches:
-        late = reports["api_time"] < now
+        at = reports["api_time"].to_numpy()
+        late = at < now
         if late.any():
             overdue = reports[late].assign(
                 prev_event=pd.NA, dt=pd.NA, acceleration=0.0, vertical_rate=0.0, turn_rate=0.0, overdue=True
             )
             yield overdue.astype({"prev_event": "Int64", "dt": "Int64"})[OUTPUT_COLUMNS]
-        if not late.all():
-            held.append(_packed(pa.Table.from_pandas(reports.loc[~late, HELD_COLUMNS], preserve_index=False)))
-            held_from.append(int(reports.loc[~late, "api_time"].min()))
+            reports, at = reports[~late], at[~late]
+        if len(at):
+            held.append(_packed(pa.table([pa.array(reports[c].to_numpy(), from_pandas=True) for c in HELD_COLUMNS], HELD_COLUMNS)))
+            held_from.append(int(at.min()))
 
     due, held, held_from = _release(held, held_from, now)
     if due is not None and (rows := _first_emissions(due, keys, key_ttl)):
-        emitted = _rated(due.iloc[rows].reset_index(drop=True), (event, velocity, altitude, track), ttl)
-        yield emitted[OUTPUT_COLUMNS]
-        newest = emitted.iloc[-1]
-        event = int(newest["event_epoch"])
-        velocity, altitude, track = (
-            None if pd.isna(newest[c]) else float(newest[c]) for c in ("velocity", "baro_altitude", "true_track")
-        )
+        emitted, (event, velocity, altitude, track) = _rated(due.take(pa.array(rows)), (event, velocity, altitude, track), ttl)
+        yield emitted
 
     # Later reports are of polls from the watermark on.
     keys = {e: at for e, at in keys.items() if now - at < key_ttl}

@@ -1,6 +1,7 @@
 """The stream's per-aircraft state: the same reports in any order and any batches."""
 
 import random
+import time
 
 import pandas as pd
 import pytest
@@ -106,3 +107,26 @@ def test_return_after_thirty_hours_tells_the_silence():
     _, state = run([[report(1000)]], 0)
     out, _ = run([[report(1000 + 30 * 3600, speed=99.0)]], 0, state)
     assert (out[0]["dt"], out[0]["prev_event"], out[0]["acceleration"]) == (30 * 3600, 1000, 0)
+
+
+def test_a_call_costs_little_beside_its_rows():
+    """Most calls bring a few reports, so holding and releasing them may take no more
+    than a few times what it takes to make one frame of them."""
+    rows = pd.DataFrame([report(at) for at in range(1000, 2200, 30)])
+    columns = {c: rows[c].to_numpy() for c in rows}
+
+    def hold_and_release():
+        state = State()
+        assert not list(advance(("abc123",), iter([rows]), state))
+        state.watermark = 10_000_000
+        assert len(next(advance(("abc123",), iter([]), state))) == len(rows)
+
+    def seconds(work):
+        times = []
+        for _ in range(100):
+            began = time.perf_counter()
+            work()
+            times.append(time.perf_counter() - began)
+        return min(times)
+
+    assert seconds(hold_and_release) < 8 * seconds(lambda: pd.DataFrame(columns))
