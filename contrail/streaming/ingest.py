@@ -56,19 +56,25 @@ def emitted_reports(
     # empty column in its place keeps overdue reports in.
     no_time = F.lit(None).cast("timestamp").alias("_poll_ts", metadata=polls.schema["_poll_ts"].metadata)
     # The event time as a number, since a timestamp reaches Python in the session's time zone.
-    reports = reports.select("*", F.unix_seconds("event_time").alias("event_epoch"), no_time)
-    fn = functools.partial(st.advance, key_ttl=key_ttl, ttl=ttl)
-    return reports.groupBy("icao24").applyInPandasWithState(
-        fn, st.EMITTED_SCHEMA, st.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    group = st.aircraft_group("icao24").alias("aircraft_group")
+    reports = reports.select("*", F.unix_seconds("event_time").alias("event_epoch"), no_time, group)
+    fn = functools.partial(st.advance_group, key_ttl=key_ttl, ttl=ttl)
+    return reports.groupBy("aircraft_group").applyInPandasWithState(
+        fn, st.EMITTED_SCHEMA, st.GROUP_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
 def state_rows(emitted: DataFrame, progress: DataFrame) -> DataFrame:
-    """The state table rows of emitted reports.  ``seq`` numbers them in arrival
-    order from 0, going on from the polls before by the running total in ``progress``."""
-    in_poll = Window.partitionBy("api_time").orderBy("poll_id", "pos", "icao24")
-    numbered = emitted.join(progress.select("api_time", "rows", "total"), "api_time")
-    return numbered.select(
+    """The state table rows of emitted reports, with the parts of their hour.  ``seq``
+    numbers them in arrival order from 0, going on from the polls before by the running
+    total in ``progress``.
+
+    An hour's rows are in one task, so that its folder gets one file.  Otherwise each
+    task would write a small file for every hour.
+    """
+    in_poll = Window.partitionBy(*HOUR_PARTS, "api_time").orderBy("poll_id", "pos", "icao24")
+    totalled = emitted.join(progress.select("api_time", "rows", "total"), "api_time")
+    return hour_parts(totalled, "api_time").repartition(*HOUR_PARTS).select(
         F.col("event_time").alias("timestamp"),
         "icao24",
         normalize_callsign("callsign").alias("callsign"),
@@ -80,6 +86,7 @@ def state_rows(emitted: DataFrame, progress: DataFrame) -> DataFrame:
         (F.col("total") - F.col("rows") + F.row_number().over(in_poll) - 1).alias("seq"),
         F.col("callsign").alias("raw_callsign"),
         *[c for c in TRACE_COLUMNS if c != "raw_callsign"],
+        *HOUR_PARTS,
     )
 
 
@@ -121,7 +128,7 @@ class BatchWriter:
             progress = per_poll.withColumns({"total": total, "batch": number}).persist()
             rows = progress.agg(F.max("total")).first()[0]
             if rows is not None:
-                self._write(hour_parts(state_rows(emitted, progress).withColumn("batch", number), "api_time"), "states", *HOUR_PARTS)
+                self._write(state_rows(emitted, progress).withColumn("batch", number), "states", *HOUR_PARTS)
                 self._write(progress.coalesce(1), "progress")
             progress.unpersist()
             overdue = batch.where("overdue").select(*REPORT_COLUMNS, number.alias("batch"))

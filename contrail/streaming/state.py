@@ -8,9 +8,12 @@ polls land within the wait, nor on where micro-batches end.
 
 There are far more aircraft than reports of one in a micro-batch, so what a call costs
 besides its rows counts most: columns are plain arrays, and each call makes one frame.
+For Spark, the stream's keys are groups of aircraft, since a call from Spark costs several
+times as much as the reports of one aircraft: :func:`advance_group` has :func:`advance` do
+the work for each aircraft that has news or whose time has come.
 
-Used with ``groupBy('icao24').applyInPandasWithState`` and an event-time timeout on
-the poll time.
+Used with ``applyInPandasWithState`` on rows grouped by :func:`aircraft_group`, and an
+event-time timeout on the poll time.
 """
 
 from __future__ import annotations
@@ -20,18 +23,27 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+#: Groups that aircraft are dealt to.  A checkpoint holds its state by group, so another
+#: number needs a new checkpoint.
+AIRCRAFT_GROUPS = 1024
 KEY_TTL_SECONDS = 600
 STATE_TTL_SECONDS = 3600
 ARRIVAL = ["api_time", "poll_id", "pos"]
 
-#: ``held`` has one Arrow batch for each call that brought reports, ``held_from``
-#: the earliest poll time in it.  A call adds its own and opens only those that are due.
+#: The state of one aircraft.  ``held`` has one Arrow batch for each call that brought
+#: reports, ``held_from`` the earliest poll time in it.  A call adds its own and opens only
+#: those that are due.
 STATE_SCHEMA = (
     "last_event long, last_velocity double, last_alt double, last_track double, "
     "key_events array<long>, key_emits array<long>, held array<binary>, held_from array<long>"
 )
 
+#: The state of a group.  ``wake`` is the watermark, in milliseconds, that an aircraft waits for.
+GROUP_STATE_SCHEMA = f"aircraft array<struct<icao24 string, wake long, {STATE_SCHEMA}>>"
+
 EMITTED_SCHEMA = (
     "poll_id long, api_time long, pos int, icao24 string, callsign string, time_position long, "
     "latitude double, longitude double, baro_altitude double, velocity double, true_track double, "
@@ -176,3 +188,57 @@ def advance(
     if wake:
         # At the earliest once the watermark has moved.
         state.setTimeoutTimestamp(max(min(wake) * 1000, state.getCurrentWatermarkMs() + 1))
+
+
+def aircraft_group(icao24: str) -> Column:
+    """The group of an aircraft address."""
+    return F.pmod(F.xxhash64(icao24), F.lit(AIRCRAFT_GROUPS))
+
+
+class AircraftState:
+    """The state of one aircraft inside its group's, as :func:`advance` uses it."""
+
+    def __init__(self, watermark: int, value: tuple | None):
+        self.exists, self.get, self.wake = value is not None, value, None
+        self._watermark = watermark
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at: int) -> None:
+        self.wake = int(at)
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self._watermark
+
+
+def advance_group(
+    key,
+    batches: Iterator[pd.DataFrame],
+    state,
+    key_ttl: int = KEY_TTL_SECONDS,
+    ttl: int = STATE_TTL_SECONDS,
+) -> Iterator[pd.DataFrame]:
+    """:func:`advance` for each aircraft of a group that has new reports or whose timeout
+    the watermark has passed.  The others stay as they are."""
+    now = state.getCurrentWatermarkMs()
+    aircraft = {icao24: (wake, tuple(value)) for icao24, wake, *value in (state.get[0] if state.exists else [])}
+    news = {icao24: [] for icao24, (wake, _) in aircraft.items() if wake is not None and wake < now}
+    for reports in batches:
+        for icao24, rows in reports.groupby("icao24", sort=False):
+            news.setdefault(icao24, []).append(rows)
+
+    emitted, overdue = [], []
+    for icao24, frames in news.items():
+        own = AircraftState(now, aircraft[icao24][1] if icao24 in aircraft else None)
+        for out in advance((icao24,), iter(frames), own, key_ttl=key_ttl, ttl=ttl):
+            (overdue if out["overdue"].iat[0] else emitted).append(out)
+        aircraft[icao24] = own.wake, own.get
+    for frames in (emitted, overdue):
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+
+    state.update(([(icao24, wake, *value) for icao24, (wake, value) in aircraft.items()],))
+    wakes = [wake for wake, _ in aircraft.values() if wake is not None]
+    if wakes:
+        state.setTimeoutTimestamp(max(min(wakes), now + 1))

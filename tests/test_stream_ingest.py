@@ -1,5 +1,7 @@
 """The continuous ingest over a few made-up polls, landed in different ways."""
 
+from pathlib import Path
+
 import pytest
 
 from contrail.schemas import SNAPSHOT_SCHEMA
@@ -43,3 +45,10 @@ def test_every_report_is_saved_rejected_or_overdue(spark, tmp_path):
     times = lambda table: sorted(r.api_time for r in table(spark, out).collect())
     assert times(ingest.read_stream_states) == [10_000, 19_000, 20_000]
     assert times(ingest.read_overdue) == [11_000] and times(ingest.read_rejected) == [11_030]
+
+
+def test_an_hour_of_a_micro_batch_is_one_file(spark, tmp_path):
+    out = land(spark, str(tmp_path), [[poll(at, 10.0) for at in range(7_200, 14_400, 300)]], 7200)
+    files = [str(f.parent.relative_to(f"{out}/states")) for f in Path(out, "states").rglob("*.parquet")]
+    assert sorted(files) == [f"y=1970/m=01/d=01/h={h}/batch=1" for h in ("02", "03")]
+    assert [r.seq for r in ingest.read_stream_states(spark, out).orderBy("api_time").collect()] == list(range(24))

@@ -6,7 +6,7 @@ import time
 import pandas as pd
 import pytest
 
-from contrail.streaming.state import advance
+from contrail.streaming.state import advance, advance_group
 
 
 class State:
@@ -39,14 +39,14 @@ def report(at, event=None, speed=10.0, pos=0):
     }
 
 
-def run(batches, wait, state=None):
+def run(batches, wait, state=None, function=advance):
     """Emitted reports of one aircraft as Spark would call the function: each
     micro-batch with the watermark of those before, then until nothing is held."""
     state = state or State()
     out, newest = [], 0
 
     def call(rows):
-        out.extend(r for frame in advance(("abc123",), iter([pd.DataFrame(rows)] if rows else []), state) for r in frame.to_dict("records"))
+        out.extend(r for frame in function(("abc123",), iter([pd.DataFrame(rows)] if rows else []), state) for r in frame.to_dict("records"))
 
     for rows in batches:
         state.watermark = max(0, newest - wait) * 1000
@@ -103,6 +103,20 @@ def test_keys_are_forgotten_after_ten_minutes():
     assert state.get == (500, None, None, None, [], [], [], [])
 
 
+def test_a_group_treats_each_aircraft_as_if_alone():
+    draw = random.Random(4)
+    rows = [
+        report(at, at - draw.choice([0, 0, 0, 30, 650]), draw.choice([None, 5.0, 9.0])) | {"icao24": f"a{n}"}
+        for at in range(10_000, 20_000, 30) for n in range(5) if draw.random() < 0.6 and at // 3000 != n
+    ]
+    landed = sorted(rows, key=lambda r: r["api_time"] + draw.choice([0, 0, 0, 1700]))
+    batches = [landed[i : i + 60] for i in range(0, len(landed), 60)]
+    together, _ = run(batches, 1800, function=advance_group)
+    for aircraft in {r["icao24"] for r in rows}:
+        alone, _ = run([[r for r in batch if r["icao24"] == aircraft] for batch in batches], 1800)
+        assert brief(r for r in together if r["icao24"] == aircraft) == brief(alone)
+
+
 def test_return_after_thirty_hours_tells_the_silence():
     _, state = run([[report(1000)]], 0)
     out, _ = run([[report(1000 + 30 * 3600, speed=99.0)]], 0, state)
